@@ -25,3 +25,56 @@ SELECT userid, movieid, rating, ts FROM (
                                ORDER BY ts DESC, rating DESC) AS rn
   FROM ({VALID_RATINGS_SQL}) v) WHERE rn = 1
 """
+
+
+def sample_ratings_to_size(spark: SparkSession, root: str, target: int = 100_000,
+                           seed: int = 42) -> DataFrame:
+    from reelrank.operators.sampling import sample_to_size
+
+    return sample_to_size(read_table(spark, root, "ratings"), target, seed)
+
+
+def train_test_split_keyed(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from reelrank.operators.sampling import keyed_split
+
+    ratings = read_table(spark, root, "ratings").where(F.col("movieid").isNotNull())
+    return keyed_split(ratings, 0.3, seed)
+
+
+KEY_BUCKET_SQL = ("CAST(('0x' || substr(md5(CAST(userid AS VARCHAR) || ':' || "
+                  "CAST(movieid AS VARCHAR) || ':42'), 1, 8)) AS UBIGINT) % 100")
+
+TRAIN_TEST_SPLIT_KEYED_SQL = f"""
+SELECT userid, movieid, rating, ts,
+       CASE WHEN {KEY_BUCKET_SQL} < 30 THEN 'test' ELSE 'train' END AS side
+FROM ratings WHERE movieid IS NOT NULL
+"""
+
+
+def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from reelrank.operators.sampling import random_split as split
+
+    return split(current.current_ratings(read_table(spark, root, "ratings")), (0.7, 0.3), seed)
+
+
+def rating_batch_upsert(spark: SparkSession, root: str,
+                        cutoff: str = "2012-01-01 00:00:00") -> DataFrame:
+    """Build a current table from rows before ``cutoff``, merge the later rows into it in place,
+    and return the merged table (it equals the current ratings over all rows)."""
+    from pyspark.sql import functions as F
+
+    from reelrank.session import work_dir
+    from reelrank.sources.tables import VersionedTable
+
+    valid = current.valid_ratings(read_table(spark, root, "ratings"))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    table = VersionedTable(spark, work_dir(spark, "current_ratings"), key=current.KEY)
+    table.merge_latest(valid.where(F.col("ts") < cut))
+    result = table.merge_latest(valid.where(F.col("ts") >= cut))
+    table.last_merge = result
+    return table.read()
+
+
+RATING_BATCH_UPSERT_SQL = CURRENT_RATINGS_SQL
