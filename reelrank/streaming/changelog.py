@@ -1,0 +1,29 @@
+"""Append-only changelog tables written from ``foreachBatch`` and read as latest-per-key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+EPOCH = "_epoch"
+
+
+def epoch_appender(path: str):
+    """A ``foreachBatch`` function appending each micro-batch, tagged with its id, to ``path``."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append") \
+            .parquet(path)
+    return write
+
+
+def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(path)
+
+
+def latest_by_epoch(spark: SparkSession, path: str, schema: str, key) -> DataFrame:
+    """Per key, the values written by the newest micro-batch (running aggregates)."""
+    log = read_changelog(spark, path, schema)
+    values = [c for c in log.columns if c not in key and c != EPOCH]
+    best = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
+    return log.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{c}").alias(c)
+                                                      for c in values])
