@@ -143,3 +143,16 @@ WHERE movieid IS NOT NULL
   AND movieid NOT IN (SELECT movieid FROM movies WHERE movieid IS NOT NULL)
 GROUP BY movieid
 """
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    from reelrank.operators.approx import approx_distinct_users_per_genre
+
+    return approx_distinct_users_per_genre(read_table(spark, root, "ratings"),
+                                           read_table(spark, root, "movies"))
+
+
+def approx_rating_quantiles_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    from reelrank.operators.approx import approx_rating_quantiles
+
+    return approx_rating_quantiles(read_table(spark, root, "ratings"))
