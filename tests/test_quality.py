@@ -58,7 +58,7 @@ def test_foreign_key_ignores_null_children(spark):
 
 def test_domain_counts_code_points(spark):
     ok, long = "a" * 255, "b" * 256
-    nfd = "é" * 128  # 256 code points, 128 visible letters
+    nfd = "e\u0301" * 128  # decomposed accents: 256 code points, 128 letters
     movies = spark.createDataFrame([(1, ok, "g"), (2, long, "g"), (3, nfd, "g"), (4, None, "g")],
                                    "movieid bigint, title string, genres string")
     out = quality.domain_violations({"movies": movies}).collect()
