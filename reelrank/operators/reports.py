@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import strict_time
+from reelrank.operators.joins import join_reference
 
 
 def rating_totals_per_movie(ratings: DataFrame) -> DataFrame:
@@ -31,14 +32,18 @@ def _mean(sum_col: str, n_col: str):
 
 
 def join_items(ratings: DataFrame, items: DataFrame, on: str = "movieid") -> DataFrame:
-    """Attach the item columns to each rating whose item is listed (inner equi-join)."""
-    return ratings.join(items, on, "inner")
+    """Attach the item columns to each rating whose item is listed (inner equi-join).
+
+    The item side is broadcast when its measured size allows, else the join is salted, so a
+    movie holding a large share of the ratings does not land in one task.
+    """
+    return join_reference(ratings.where(F.col(on).isNotNull()),
+                          items.where(F.col(on).isNotNull()), on, "inner")
 
 
 def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating paired with each movie row of equal non-null movieid."""
-    return (ratings.where(F.col("movieid").isNotNull())
-            .join(movies.where(F.col("movieid").isNotNull()), "movieid", "inner")
+    return (join_items(ratings, movies.select("movieid", "title", "genres"))
             .select("userid", "movieid", "rating", "ts", "title", "genres"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import current, features, models, ranking, sampling
+from reelrank.operators.joins import join_reference
 from reelrank.operators.reports import one_row
 from reelrank.session import work_dir
 from reelrank.sources import delimited
@@ -56,7 +57,7 @@ def _rated_with_features(spark, root):
     movies = read_table(spark, root, "movies")
     encoded, _ = features.genre_features(movies)
     cur = current.current_ratings(read_table(spark, root, "ratings"))
-    return cur.join(encoded.select("movieid", "title", "genres", "genre_vec"), "movieid")
+    return join_reference(cur, encoded.select("movieid", "title", "genres", "genre_vec"))
 
 
 def genre_forest_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,7 @@ def hybrid_evaluation(spark: SparkSession, root: str, target: int = 100_000,
     encoded, _ = features.genre_features(movies)
     cur = current.current_ratings(read_table(spark, root, "ratings"))
     sample = sampling.sample_to_size(cur, target, seed)
-    joined = sample.join(encoded.select("movieid", "title", "genres", "genre_vec"), "movieid")
+    joined = join_reference(sample, encoded.select("movieid", "title", "genres", "genre_vec"))
     split = sampling.random_split(joined, (0.7, 0.3), seed).persist()
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
