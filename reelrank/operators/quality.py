@@ -101,3 +101,8 @@ def domain_bad_rows(df: DataFrame, name: str, max_len: int = MAX_TEXT_LENGTH):
     conds = [F.col(c).isNotNull() & ~is_strict_time(c) for c in spec.time_columns]
     conds += [F.col(c).isNotNull() & (F.length(c) > max_len) for c in spec.limited_text]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+
+
+def check_domain(df: DataFrame, name: str, max_len: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """The rows of table ``name`` holding at least one value outside its declared domain."""
+    return df.where(domain_bad_rows(df, name, max_len))

@@ -170,6 +170,18 @@ def linear_dcg(df: DataFrame, k: int = 3, by: str = "prediction", relevance: str
                           .otherwise(F.col("dcg") / F.col("ideal_dcg")))
 
 
+def dcg_linear(df: DataFrame, group="userid", order: str = "prediction",
+               relevance: str = "rating", k: int = 3, item: str = "movieid") -> DataFrame:
+    """Linear-gain DCG at ``k`` per group, ranking by ``order`` descending."""
+    return linear_dcg(df, k, order, relevance, group, item).select(*_keys(group), "dcg")
+
+
+def ndcg_linear(df: DataFrame, group="userid", order: str = "prediction",
+                relevance: str = "rating", k: int = 3, item: str = "movieid") -> DataFrame:
+    """Linear-gain DCG at ``k`` over its ideal per group (0 when the ideal is 0)."""
+    return linear_dcg(df, k, order, relevance, group, item).select(*_keys(group), "ndcg")
+
+
 def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction",
          group=()) -> DataFrame:
     """Rows and root mean squared error (NULL without rows)."""

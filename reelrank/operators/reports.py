@@ -47,6 +47,13 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .select("userid", "movieid", "rating", "ts", "title", "genres"))
 
 
+def order_desc(df: DataFrame, by: str, tiebreak=(), n: int | None = None) -> DataFrame:
+    """Global sort by ``by`` descending with NULLs last, ties by ``tiebreak`` ascending, and an
+    optional limit (planned as a distributed top-n when ``n`` is given)."""
+    out = df.orderBy(F.desc_nulls_last(by), *[F.asc_nulls_last(c) for c in tiebreak])
+    return out.limit(n) if n is not None else out
+
+
 def genre_counts(movies: DataFrame) -> DataFrame:
     """Report 1: movies per genres string (opaque, never split), most first."""
     return (movies.groupBy("genres").agg(F.count(F.lit(1)).alias("genre_count"))

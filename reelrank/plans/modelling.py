@@ -45,6 +45,7 @@ def als_train_predict(spark: SparkSession, root: str) -> DataFrame:
 def als_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     train = _keyed(spark, root).where(F.col("side") == "train").persist()
     _, table = models.als_tune(train)
+    train.unpersist()
     return table
 
 
@@ -91,39 +92,54 @@ def ranking_report(scored: DataFrame, k: int = 3) -> DataFrame:
     return one_row(err, self_map, std_map, nd)
 
 
-def als_evaluation(spark: SparkSession, root: str, target: int = 100_000,
-                   seed: int = 42) -> DataFrame:
-    """Sample, split 70/30, tune ALS by cross-validation, score held-out pairs, write them with
-    a row index, and report error and ranking quality of the written predictions."""
-    cur = current.current_ratings(read_table(spark, root, "ratings"))
-    sample = sampling.sample_to_size(cur, target, seed).persist()
+def als_pipeline(ratings: DataFrame, out: str, target: int = 100_000, seed: int = 42,
+                 ranks=models.RANKS, regs=models.REG_PARAMS, folds: int = 4) -> DataFrame:
+    """Sample current ratings, split 70/30, tune ALS by cross-validation, score the held-out
+    pairs, write them with a row index to ``out``, and report error and ranking quality of the
+    written predictions (one row)."""
+    spark = ratings.sparkSession
+    sample = sampling.sample_to_size(ratings, target, seed).persist()
     split = sampling.random_split(sample, (0.7, 0.3), seed).persist()
-    tuned, _ = models.als_tune(split.where(F.col("side") == "train"))
+    tuned, _ = models.als_tune(split.where(F.col("side") == "train"), ranks, regs, folds,
+                               seed=seed)
     scored = models.als_predict(tuned.bestModel, split.where(F.col("side") == "test")
                                 .select("userid", "movieid", "rating", "ts"))
-    out = work_dir(spark, "als_predictions")
     delimited.export_predictions(scored.select("userid", "movieid", "rating", "ts",
                                                "prediction"), out)
+    split.unpersist()
+    sample.unpersist()
     written = delimited.read_predictions(spark, out, "userid bigint, movieid bigint, "
                                          "rating double, ts timestamp_ntz, prediction float")
     return ranking_report(written).select("test_rows", "rmse", "map_reference",
                                           "map_standard", "ndcg_at_3")
 
 
-def hybrid_evaluation(spark: SparkSession, root: str, target: int = 100_000,
-                      seed: int = 42, weights=(0.5, 0.5)) -> DataFrame:
-    """One shared split of sampled current ratings joined to movies feeds both the tuned ALS
-    model and the genre forest; test pairs both score are blended and evaluated."""
-    movies = read_table(spark, root, "movies")
-    encoded, _ = features.genre_features(movies)
+def als_evaluation(spark: SparkSession, root: str, target: int = 100_000,
+                   seed: int = 42) -> DataFrame:
     cur = current.current_ratings(read_table(spark, root, "ratings"))
-    sample = sampling.sample_to_size(cur, target, seed)
+    return als_pipeline(cur, work_dir(spark, "als_predictions"), target, seed)
+
+
+def hybrid_pipeline(ratings: DataFrame, movies: DataFrame, out: str, target: int = 100_000,
+                    seed: int = 42, weights=(0.5, 0.5), ranks=models.RANKS,
+                    regs=models.REG_PARAMS, folds: int = 4) -> DataFrame:
+    """The ALS pipeline with a genre forest blended in.
+
+    Genre features are fitted on the whole movie table; one split of the sampled ratings
+    joined to movies feeds both models, so no test pair is used in training. Test pairs both
+    models score get ``weights[0] * ALS + weights[1] * forest``; the blended predictions (with
+    title, genres and day) are written to ``out`` and evaluated, and ``dropped_rows`` counts
+    the test pairs lost because ALS could not score them.
+    """
+    spark = ratings.sparkSession
+    encoded, _ = features.genre_features(movies)
+    sample = sampling.sample_to_size(ratings, target, seed)
     joined = join_reference(sample, encoded.select("movieid", "title", "genres", "genre_vec"))
     split = sampling.random_split(joined, (0.7, 0.3), seed).persist()
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    tuned, _ = models.als_tune(train)
-    forest = models.content_fit(train)
+    tuned, _ = models.als_tune(train, ranks, regs, folds, seed=seed)
+    forest = models.content_fit(train, seed=seed)
     als_scores = models.als_predict(tuned.bestModel,
                                     test.select("userid", "movieid").distinct())
     forest_scores = models.content_predict(forest, test).select(
@@ -139,12 +155,19 @@ def hybrid_evaluation(spark: SparkSession, root: str, target: int = 100_000,
                .na.drop(subset=["prediction"])
                .select(F.to_date("ts").cast("timestamp_ntz").alias("ts"), "userid", "movieid",
                        "title", "genres", "rating", "prediction"))
-    out = work_dir(spark, "hybrid_predictions")
     delimited.export_predictions(blended, out)
+    n_test = test.count()
+    split.unpersist()
     written = delimited.read_predictions(
         spark, out, "ts timestamp_ntz, userid bigint, movieid bigint, title string, "
                     "genres string, rating double, prediction double")
-    dropped = test.agg(F.count(F.lit(1)).alias("n_test"))
-    report = one_row(ranking_report(written), dropped)
-    return report.select("test_rows", (F.col("n_test") - F.col("test_rows")).alias(
-        "dropped_rows"), "rmse", "map_reference", "map_standard", "ndcg_at_3")
+    return ranking_report(written).select(
+        "test_rows", (F.lit(n_test) - F.col("test_rows")).alias("dropped_rows"), "rmse",
+        "map_reference", "map_standard", "ndcg_at_3")
+
+
+def hybrid_evaluation(spark: SparkSession, root: str, target: int = 100_000,
+                      seed: int = 42, weights=(0.5, 0.5)) -> DataFrame:
+    cur = current.current_ratings(read_table(spark, root, "ratings"))
+    return hybrid_pipeline(cur, read_table(spark, root, "movies"),
+                           work_dir(spark, "hybrid_predictions"), target, seed, weights)

@@ -116,3 +116,23 @@ def test_recommendations_follow_their_laws(spark):
     ranks = recs.groupBy("userid").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
     assert ranks.where("m != n OR m > 10").count() == 0
     assert ranks.count() == cur.select("userid").distinct().count()
+
+
+def test_keyed_sample_keeps_whole_keys_independent_of_layout(spark):
+    ratings = read_table(spark, SF_MID, "ratings").where("movieid IS NOT NULL")
+    a = sampling.sample_to_size(ratings, 20_000, 42, keys=("userid", "movieid"))
+    b = sampling.sample_to_size(ratings.repartition(9), 20_000, 42, keys=("userid", "movieid"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    n, c = ratings.count(), a.count()
+    assert abs(c - 20_000) <= 4 * math.sqrt(n * (20_000 / n)) + 200
+    split = sampling.train_test_split(ratings, keys=("userid", "movieid"))
+    assert split.groupBy("userid", "movieid").agg(F.countDistinct("side").alias("k")) \
+        .where("k > 1").count() == 0
+
+
+def test_join_predictions_aligns_scores(spark):
+    a = spark.createDataFrame([(1, 1, 5.0, 4.0), (1, 2, 5.0, 2.0)],
+                              "userid bigint, movieid bigint, rating double, prediction double")
+    b = spark.createDataFrame([(1, 1, 3.0)], "userid bigint, movieid bigint, prediction double")
+    out = models.join_predictions(a, b).collect()
+    assert [(r.prediction_a, r.prediction_b, r.rating) for r in out] == [(4.0, 3.0, 5.0)]
