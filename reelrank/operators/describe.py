@@ -1,110 +1,153 @@
-"""Summary statistics with exact, linearly interpolated quartiles, computed without a sort of
-the whole column in one task.
-
-Exact percentiles need the values at given positions of the sorted column. ``percentile`` would
-hold a map of every distinct value in one aggregation buffer, which does not scale with a column
-such as ``userid``. Here the column is reduced to (value, count) pairs, cut into value ranges
-whose bounds come from an approximate quantile pass, and each range computes its running
-counts in its own task. Range totals give each range's starting position (one small row per
-range), so every distinct value learns the span of positions it covers, and the few values that
-cover the wanted positions are the only rows brought back.
+"""Summary statistics with exact, linearly interpolated quartiles, computed without sorting a
+whole column in one task.
+
+Exact percentiles need the values at given positions of the sorted column. ``percentile``
+would hold a map of every distinct value in one aggregation buffer, which does not scale with a
+column such as ``userid``. Here each column is reduced to (value, count) pairs, the pairs are cut
+into value ranges whose bounds come from an approximate quantile pass, and each range computes
+its running counts in its own task. Range totals give each range's starting position (one
+small row per range), so every distinct value learns the span of sorted positions it covers,
+and only the few values covering the wanted positions come back. All columns share the same
+three jobs: counts and moments, range bounds, and the covering values.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# A column with at most this many distinct values is finished by Spark's exact ``percentile``
+# over its (value, count) pairs: its buffer then holds a proven, small number of entries.
+SMALL_DISTINCT = 100_000
 
-def _value_spans(values: DataFrame, ranges: int = 256) -> DataFrame:
-    """(v, start, end): value v covers 0-based sorted positions start .. end - 1."""
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    bounds = sorted(set(counts.approxQuantile("v", [i / ranges for i in range(1, ranges)],
-                                              1.0 / (4 * ranges))))
-    splits = [float("-inf")] + [b for b in bounds if b == b] + [float("inf")]
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="r",
-                              handleInvalid="keep").transform(counts)
-    else:
-        bucketed = counts.withColumn("r", F.lit(0.0))
-    per_range = bucketed.groupBy("r").agg(F.sum("n").alias("range_n"))
-    offsets = per_range.select(
-        "r", (F.sum("range_n").over(Window.orderBy("r")) - F.col("range_n")).alias("offset"))
-    within = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.join(F.broadcast(offsets), "r")
-            .select("v", (F.col("offset") + F.sum("n").over(within) - F.col("n")).alias("start"),
-                    (F.col("offset") + F.sum("n").over(within)).alias("end")))
 
+def _positions(p: float, n: int) -> tuple[int, int]:
+    x = p * (n - 1)
+    return int(math.floor(x)), int(math.ceil(x))
 
-def exact_quantiles(df: DataFrame, column: str, probs=QUARTILES) -> dict[float, float | None]:
-    """Percentiles of a numeric column, interpolated at position p (n - 1) counted from 0.
 
-    Nulls are skipped; NaN sorts above every number, as in Spark's ``percentile``. Returns
-    ``None`` for every p when the column has no values.
+def _value_counts(df: DataFrame, columns) -> DataFrame:
+    """(c, v, n): each column's distinct non-null values and how often they occur."""
+    parts = [df.select(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
+             .where(F.col("v").isNotNull()) for c in columns]
+    return reduce(DataFrame.unionByName, parts).groupBy("c", "v").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _spans(counts: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
+    """(c, v, start, end): value v of column c covers sorted positions start .. end - 1."""
+    parts = []
+    for c, b in bounds.items():
+        sub = counts.where(F.col("c") == c)
+        splits = [float("-inf")] + sorted({x for x in b if x == x}) + [float("inf")]
+        if len(splits) > 2:
+            sub = Bucketizer(splits=splits, inputCol="v", outputCol="r",
+                             handleInvalid="keep").transform(sub)
+        else:
+            sub = sub.withColumn("r", F.lit(0.0))
+        parts.append(sub)
+    ranged = reduce(DataFrame.unionByName, parts)
+    per_range = ranged.groupBy("c", "r").agg(F.sum("n").alias("range_n"))
+    offsets = per_range.select(
+        "c", "r", (F.sum("range_n").over(Window.partitionBy("c").orderBy("r"))
+                   - F.col("range_n")).alias("offset"))
+    within = Window.partitionBy("c", "r").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = F.sum("n").over(within)
+    return (ranged.join(F.broadcast(offsets), ["c", "r"])
+            .select("c", "v", (F.col("offset") + running - F.col("n")).alias("start"),
+                    (F.col("offset") + running).alias("end")))
+
+
+def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=QUARTILES,
+                         ranges: int = 256, small_distinct: int | None = None
+                         ) -> dict[str, dict[float, float | None]]:
+    """Percentiles of several numeric columns, interpolated at position p (n - 1) from 0.
+
+    ``counts_by_column`` gives each column's number of non-null values. Nulls are skipped;
+    NaN sorts above every number. A column without values gets ``None`` for every p.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return {p: None for p in probs}
-    spans = _value_spans(values)
-    wanted = sorted({k for p in probs for k in _positions(p, n)})
-    hits = spans.where(F.col("start") <= max(wanted)).where(F.col("end") > min(wanted))
+    out = {c: {p: None for p in probs} for c in counts_by_column}
+    live = [c for c, n in counts_by_column.items() if n]
+    if not live:
+        return out
+    counts = _value_counts(df, live).persist()
+    grid = [i / ranges for i in range(1, ranges)]
+    rows = counts.groupBy("c").agg(
+        F.count(F.lit(1)).alias("d"),
+        F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), grid, 4 * ranges).alias("b")
+    ).collect()
+    limit = SMALL_DISTINCT if small_distinct is None else small_distinct
+    small = [r.c for r in rows if r.d <= limit]
+    if small:
+        exact = (counts.where(F.col("c").isin(small)).groupBy("c")
+                 .agg(F.percentile("v", list(probs), F.col("n")).alias("q")).collect())
+        for r in exact:
+            out[r.c] = dict(zip(probs, r.q))
+    live = [c for c in live if c not in small]
+    if not live:
+        counts.unpersist()
+        return out
+    bounds = {c: [] for c in live}
+    bounds.update({r.c: list(r.b or []) for r in rows if r.c in live})
+    spans = _spans(counts.where(F.col("c").isin(live)), bounds)
     cond = None
-    for k in wanted:
-        c = (F.col("start") <= k) & (F.col("end") > k)
-        cond = c if cond is None else cond | c
-    rows = hits.where(cond).collect()
-
-    def at(k: int) -> float:
-        for r in rows:
-            if r["start"] <= k < r["end"]:
-                return r["v"]
-        raise AssertionError(f"no value covers position {k}")
-
-    out = {}
-    for p in probs:
-        lo, hi = _positions(p, n)
-        frac = p * (n - 1) - lo
-        v_lo, v_hi = at(lo), at(hi)
-        out[p] = v_lo if hi == lo or frac == 0 else v_lo + frac * (v_hi - v_lo)
+    for c in live:
+        for k in sorted({k for p in probs for k in _positions(p, counts_by_column[c])}):
+            term = (F.col("c") == c) & (F.col("start") <= k) & (F.col("end") > k)
+            cond = term if cond is None else cond | term
+    covering = spans.where(cond).collect()
+    counts.unpersist()
+
+    def at(c: str, k: int) -> float:
+        for r in covering:
+            if r.c == c and r.start <= k < r.end:
+                return r.v
+        raise AssertionError(f"no value of {c} covers position {k}")
+
+    for c in live:
+        n = counts_by_column[c]
+        for p in probs:
+            lo, hi = _positions(p, n)
+            v_lo, v_hi = at(c, lo), at(c, hi)
+            frac = p * (n - 1) - lo
+            out[c][p] = v_lo if hi == lo or frac == 0 else v_lo + frac * (v_hi - v_lo)
     return out
 
 
-def _positions(p: float, n: int) -> tuple[int, int]:
-    import math
-
-    x = p * (n - 1)
-    return int(math.floor(x)), int(math.ceil(x))
+def exact_quantiles(df: DataFrame, column: str, probs=QUARTILES) -> dict[float, float | None]:
+    """Percentiles of one numeric column (see ``exact_quantiles_many``)."""
+    n = df.where(F.col(column).isNotNull()).count()
+    return exact_quantiles_many(df, {column: n}, probs)[column]
 
 
 def describe_numeric(df: DataFrame, columns=None, name_col: str = "column_name") -> DataFrame:
-    """One row per numeric column: n, mean, sample stddev, min, q25, q50, q75, max.
-
-    Counts, means, deviations and extremes of all columns come from one aggregate job; the
-    quartiles of each column from the range-partitioned pass above.
-    """
-    from pyspark.sql import types as T
-
+    """One row per numeric column: n, mean, sample stddev, min, q25, q50, q75, max."""
     if columns is None:
-        columns = [f.name for f in df.schema.fields
-                   if isinstance(f.dataType, T.NumericType)]
+        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    schema = (f"{name_col} string, n bigint, mean double, stddev double, min double, "
+              "q25 double, q50 double, q75 double, max double")
     spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame([], schema)
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__sd"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
-    base = df.agg(*aggs).collect()[0] if columns else None
+    base = df.agg(*aggs).first()
+    q = exact_quantiles_many(df, {c: base[f"{c}__n"] for c in columns})
     rows = []
     for c in columns:
-        q = exact_quantiles(df, c)
         n = base[f"{c}__n"]
         rows.append((c, n, base[f"{c}__mean"], base[f"{c}__sd"] if n >= 2 else None,
-                     base[f"{c}__min"], q[0.25], q[0.5], q[0.75], base[f"{c}__max"]))
-    schema = (f"{name_col} string, n bigint, mean double, stddev double, min double, "
-              "q25 double, q50 double, q75 double, max double")
+                     base[f"{c}__min"], q[c][0.25], q[c][0.5], q[c][0.75], base[f"{c}__max"]))
     return spark.createDataFrame(rows, schema)

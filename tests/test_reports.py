@@ -81,11 +81,15 @@ def test_quartiles_interpolate_linearly(spark):
 def test_quantiles_survive_many_ranges_and_repeats(spark):
     values = [float(v % 37) for v in range(5000)] + [1000.0] * 3
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
-    got = describe.exact_quantiles(df, "x", (0.1, 0.5, 0.9, 1.0, 0.0))
     import numpy as np
 
-    want = np.percentile(np.array(values), [10, 50, 90, 100, 0])
-    assert [round(got[p], 9) for p in (0.1, 0.5, 0.9, 1.0, 0.0)] == [round(w, 9) for w in want]
+    probs = (0.1, 0.5, 0.9, 1.0, 0.0)
+    want = [round(w, 9) for w in np.percentile(np.array(values), [100 * p for p in probs])]
+    n = len(values)
+    for limit in (0, 10**6):  # the range path and the small-distinct path
+        got = describe.exact_quantiles_many(df, {"x": n}, probs, ranges=16,
+                                            small_distinct=limit)["x"]
+        assert [round(got[p], 9) for p in probs] == want
 
 
 def test_single_value_has_null_deviation(spark):
