@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import strict_time
-from reelrank.streaming.changelog import epoch_appender, latest_by_epoch
+from reelrank.streaming.changelog import Changelog, latest_by_epoch_resolver
 from reelrank.streaming.sources import rating_stream
 
 
@@ -28,16 +28,27 @@ def start_movie_stats(spark: SparkSession, folder: str, out: str, checkpoint: st
     stats = (stream.where(F.col("movieid").isNotNull()).groupBy("movieid")
              .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_ratings"),
                   F.avg("rating").alias("avg_rating")))
-    w = (stats.writeStream.outputMode("update").foreachBatch(epoch_appender(out))
+    w = (stats.writeStream.outputMode("update")
+         .foreachBatch(movie_stats_changelog(spark, out).appender())
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, processing_time).start()
 
 
 MOVIE_STATS_SCHEMA = "movieid bigint, n_rows bigint, n_ratings bigint, avg_rating double"
+DAILY_TOTALS_SCHEMA = "day date, n_rows bigint, avg_rating double"
+
+
+def movie_stats_changelog(spark: SparkSession, out: str) -> Changelog:
+    return Changelog(spark, out, MOVIE_STATS_SCHEMA, latest_by_epoch_resolver(["movieid"]))
+
+
+def daily_totals_changelog(spark: SparkSession, out: str) -> Changelog:
+    return Changelog(spark, f"{out}/totals", DAILY_TOTALS_SCHEMA,
+                     latest_by_epoch_resolver(["day"]))
 
 
 def movie_stats_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_epoch(spark, out, MOVIE_STATS_SCHEMA, ["movieid"])
+    return movie_stats_changelog(spark, out).read()
 
 
 def _with_day(stream: DataFrame) -> DataFrame:
@@ -57,7 +68,7 @@ def start_daily_activity(spark: SparkSession, folder: str, out: str, checkpoint:
     totals = stream.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
                                        F.avg("rating").alias("avg_rating"))
     q1 = _trigger(totals.writeStream.outputMode("update")
-                  .foreachBatch(epoch_appender(f"{out}/totals"))
+                  .foreachBatch(daily_totals_changelog(spark, out).appender())
                   .option("checkpointLocation", f"{checkpoint}/totals"),
                   available_now, processing_time).start()
     pairs = stream.select("day", "userid").dropDuplicates(["day", "userid"])
@@ -68,8 +79,7 @@ def start_daily_activity(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 def daily_activity_table(spark: SparkSession, out: str) -> DataFrame:
-    totals = latest_by_epoch(spark, f"{out}/totals", "day date, n_rows bigint, "
-                                                     "avg_rating double", ["day"])
+    totals = daily_totals_changelog(spark, out).read()
     users = (spark.read.schema("day date, userid bigint").parquet(f"{out}/day_users")
              .groupBy("day").agg(F.count(F.lit(1)).alias("n_users")))
     return totals.join(users, "day", "left").select(

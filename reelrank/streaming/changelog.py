@@ -1,29 +1,88 @@
-"""Append-only changelog tables written from ``foreachBatch`` and read as latest-per-key."""
+"""Append-only changelog tables written from ``foreachBatch`` and resolved on read.
+
+Each micro-batch appends its rows under ``log/_epoch=<batch id>``. A reader resolves the newest
+value per key. To keep reads from growing with the whole history, ``compact`` writes the
+resolved table as a snapshot tagged with the newest batch id it covers; readers then take the
+newest complete snapshot plus only the log partitions after it (partition pruning on the batch
+id). A batch re-run after a failure appends identical rows, which resolve to the same values;
+nothing is ever deleted or rewritten in place.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.files import exists, list_names
+
 EPOCH = "_epoch"
+_SNAPSHOT = re.compile(r"^e(\d{12})-[0-9a-f]+$")
+
+
+def latest_by_epoch_resolver(key) -> Callable[[DataFrame], DataFrame]:
+    """Per key, the values written by the newest batch (for running aggregates)."""
+    key = list(key)
+
+    def resolve(log: DataFrame) -> DataFrame:
+        values = [c for c in log.columns if c not in key and c != EPOCH]
+        best = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
+        return log.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{c}").alias(c)
+                                                          for c in values])
+    return resolve
+
+
+class Changelog:
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 resolve: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.schema, self.resolve = spark, path.rstrip("/"), schema, resolve
 
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
 
-def epoch_appender(path: str):
-    """A ``foreachBatch`` function appending each micro-batch, tagged with its id, to ``path``."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append") \
-            .parquet(path)
-    return write
+    def appender(self, prepare: Callable[[DataFrame], DataFrame] | None = None):
+        """A ``foreachBatch`` function appending each (prepared) micro-batch to the log."""
+        def write(batch: DataFrame, epoch_id: int) -> None:
+            rows = prepare(batch) if prepare else batch
+            (rows.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+             .write.mode("append").partitionBy(EPOCH).parquet(self.log_path))
+        return write
 
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        found = []
+        for name in list_names(self.spark, f"{self.path}/snapshots"):
+            m = _SNAPSHOT.match(name)
+            if m and exists(self.spark, f"{self.path}/snapshots/{name}/_SUCCESS"):
+                found.append((int(m.group(1)), name))
+        return max(found) if found else None
 
-def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(path)
+    def _rows(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], f"{self.schema}, {EPOCH} bigint")
+        log = (self.spark.read.schema(f"{self.schema}, {EPOCH} bigint").parquet(self.log_path)
+               if exists(self.spark, self.log_path) else empty)
+        snap = self.latest_snapshot()
+        if snap is None:
+            return log
+        base = (self.spark.read.schema(self.schema)
+                .parquet(f"{self.path}/snapshots/{snap[1]}")
+                .withColumn(EPOCH, F.lit(snap[0]).cast("bigint")))
+        return base.unionByName(log.where(F.col(EPOCH) > snap[0]))
 
+    def read(self) -> DataFrame:
+        """The resolved table: newest snapshot plus the batches after it."""
+        return self.resolve(self._rows())
 
-def latest_by_epoch(spark: SparkSession, path: str, schema: str, key) -> DataFrame:
-    """Per key, the values written by the newest micro-batch (running aggregates)."""
-    log = read_changelog(spark, path, schema)
-    values = [c for c in log.columns if c not in key and c != EPOCH]
-    best = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
-    return log.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{c}").alias(c)
-                                                      for c in values])
+    def compact(self) -> str | None:
+        """Write the resolved table as a snapshot covering every batch logged so far."""
+        rows = self._rows()
+        newest = rows.agg(F.max(EPOCH)).first()[0]
+        if newest is None:
+            return None
+        target = f"{self.path}/snapshots/e{int(newest):012d}-{uuid.uuid4().hex[:12]}"
+        resolved = self.resolve(rows.where(F.col(EPOCH) <= newest))
+        resolved.write.mode("errorifexists").parquet(target)
+        return target

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import current
-from reelrank.streaming.changelog import EPOCH, read_changelog
+from reelrank.streaming.changelog import EPOCH, Changelog
 from reelrank.streaming.sources import rating_stream
 
 CURRENT_SCHEMA = "userid bigint, movieid bigint, rating double, ts timestamp_ntz"
@@ -28,14 +28,16 @@ class IngestPaths:
     checkpoint: str
 
 
-def _upsert_batch(target: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        from pyspark.sql import functions as F
+def current_changelog(spark: SparkSession, target: str) -> Changelog:
+    """The current-ratings table: per key the greatest (ts, rating) over all batches."""
+    return Changelog(spark, target, CURRENT_SCHEMA,
+                     lambda rows: current.latest_per_key(rows.drop(EPOCH)))
 
-        winners = current.latest_per_key(current.valid_ratings(batch))
-        (winners.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-         .write.mode("append").parquet(target))
-    return write
+
+def _upsert_batch(spark: SparkSession, target: str):
+    """Reduce a micro-batch to one winning row per key and append it to the changelog."""
+    return current_changelog(spark, target).appender(
+        lambda batch: current.latest_per_key(current.valid_ratings(batch)))
 
 
 def start_rating_ingest(spark: SparkSession, folder: str, paths: IngestPaths,
@@ -49,7 +51,7 @@ def start_rating_ingest(spark: SparkSession, folder: str, paths: IngestPaths,
             return w.trigger(availableNow=True)
         return w.trigger(processingTime=processing_time or "1 minute")
 
-    upsert = trig(stream.writeStream.foreachBatch(_upsert_batch(paths.target))
+    upsert = trig(stream.writeStream.foreachBatch(_upsert_batch(spark, paths.target))
                   .option("checkpointLocation", f"{paths.checkpoint}/upsert")
                   ).start()
     quarantine = trig(current.invalid_ratings(stream).writeStream.format("parquet")
@@ -67,8 +69,12 @@ def run_rating_ingest(spark: SparkSession, folder: str, paths: IngestPaths,
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The current ratings: latest (ts, rating) per key over all applied batches."""
-    log = read_changelog(spark, target, CURRENT_SCHEMA).drop(EPOCH)
-    return current.latest_per_key(log)
+    return current_changelog(spark, target).read()
+
+
+def compact_current(spark: SparkSession, target: str) -> str | None:
+    """Snapshot the current table so later reads scan only the batches after it."""
+    return current_changelog(spark, target).compact()
 
 
 def quarantine_table(spark: SparkSession, quarantine: str) -> DataFrame:

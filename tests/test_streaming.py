@@ -46,8 +46,10 @@ def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark):
     assert normalized(ingest.current_table(spark, paths.target).collect()) == want
     bad = ingest.quarantine_table(spark, paths.quarantine)
     assert normalized(bad.collect()) == normalized(current.invalid_ratings(raw).collect())
-    epochs = spark.read.parquet(paths.target).select(EPOCH).distinct().count()
+    epochs = spark.read.parquet(f"{paths.target}/log").select(EPOCH).distinct().count()
     assert epochs == 4
+    assert ingest.compact_current(spark, paths.target) is not None
+    assert normalized(ingest.current_table(spark, paths.target).collect()) == want
 
 
 def test_rerun_batch_resolves_to_the_same_table(spark):
@@ -55,7 +57,7 @@ def test_rerun_batch_resolves_to_the_same_table(spark):
     rows = spark.createDataFrame([(1, 1, 3.0, "2001-01-01 00:00:00"),
                                   (1, 1, 4.0, "2001-01-02 00:00:00")],
                                  "userid bigint, movieid bigint, rating double, ts string")
-    write = ingest._upsert_batch(f"{base}/t")
+    write = ingest._upsert_batch(spark, f"{base}/t")
     write(rows, 0)
     write(rows, 0)
     out = ingest.current_table(spark, f"{base}/t").collect()
@@ -89,6 +91,25 @@ def test_movie_stats_and_daily_activity_survive_restart(spark):
     assert_matches_sql(stats, SF_SMALL, streams.STREAM_MOVIE_STATS_SQL)
     daily = aggregates.daily_activity_table(spark, f"{base}/d")
     assert_matches_sql(daily, SF_SMALL, streams.STREAM_DAILY_ACTIVITY_SQL)
+    aggregates.movie_stats_changelog(spark, f"{base}/m").compact()
+    stats = aggregates.movie_stats_table(spark, f"{base}/m")
+    assert_matches_sql(stats, SF_SMALL, streams.STREAM_MOVIE_STATS_SQL)
+
+
+def test_changelog_reads_snapshot_plus_later_batches(spark):
+    from reelrank.streaming.changelog import Changelog, latest_by_epoch_resolver
+
+    log = Changelog(spark, work_dir(spark, "log"), "k bigint, v bigint",
+                    latest_by_epoch_resolver(["k"]))
+    write = log.appender()
+    schema = "k bigint, v bigint"
+    write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    write(spark.createDataFrame([(1, 11)], schema), 1)
+    write(spark.createDataFrame([(1, 11)], schema), 1)  # the same batch applied twice
+    assert log.compact() is not None
+    write(spark.createDataFrame([(2, 22), (3, 30)], schema), 2)
+    assert sorted(log.read().collect()) == [(1, 11), (2, 22), (3, 30)]
+    assert log.latest_snapshot()[0] == 1
 
 
 def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
