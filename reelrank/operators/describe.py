@@ -26,6 +26,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 # A column with at most this many distinct values is finished by Spark's exact ``percentile``
 # over its (value, count) pairs: its buffer then holds a proven, small number of entries.
 SMALL_DISTINCT = 100_000
+# Distinct values per range the range path aims for, and the most ranges it will use.
+RANGE_VALUES = 1_000_000
+MAX_RANGES = 16_384
 
 
 def _positions(p: float, n: int) -> tuple[int, int]:
@@ -79,13 +82,9 @@ def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=
     if not live:
         return out
     counts = _value_counts(df, live).persist()
-    grid = [i / ranges for i in range(1, ranges)]
-    rows = counts.groupBy("c").agg(
-        F.count(F.lit(1)).alias("d"),
-        F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), grid, 4 * ranges).alias("b")
-    ).collect()
+    distinct = dict(counts.groupBy("c").agg(F.count(F.lit(1)).alias("d")).collect())
     limit = SMALL_DISTINCT if small_distinct is None else small_distinct
-    small = [r.c for r in rows if r.d <= limit]
+    small = [c for c in live if distinct.get(c, 0) <= limit]
     if small:
         exact = (counts.where(F.col("c").isin(small)).groupBy("c")
                  .agg(F.percentile("v", list(probs), F.col("n")).alias("q")).collect())
@@ -95,6 +94,12 @@ def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=
     if not live:
         counts.unpersist()
         return out
+    # About a million distinct values per range at most, whatever the column's size.
+    ranges = max(ranges, min(MAX_RANGES, max(distinct[c] for c in live) // RANGE_VALUES + 1))
+    grid = [i / ranges for i in range(1, ranges)]
+    rows = (counts.where(F.col("c").isin(live)).groupBy("c")
+            .agg(F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), grid, 4 * ranges)
+                 .alias("b")).collect())
     bounds = {c: [] for c in live}
     bounds.update({r.c: list(r.b or []) for r in rows if r.c in live})
     spans = _spans(counts.where(F.col("c").isin(live)), bounds)
