@@ -73,7 +73,9 @@ def recommend_top_movies(spark: SparkSession, root: str, k: int = 10) -> DataFra
     cur = current.current_ratings(read_table(spark, root, "ratings")).persist()
     model = models.als_fit(cur)
     listed = read_table(spark, root, "movies").select("movieid")
-    return models.recommend_unrated(model, cur, listed, k)
+    recs = models.recommend_unrated(model, cur, listed, k)
+    cur.unpersist()
+    return recs
 
 
 def ranking_report(scored: DataFrame, k: int = 3) -> DataFrame:
