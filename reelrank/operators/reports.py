@@ -153,3 +153,30 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return (per_user.join(listed, "movieid", "left_anti")
             .groupBy("movieid")
             .agg(F.sum("n").alias("n_rows"), F.count("userid").alias("n_users")))
+
+
+def top_genome_tags(scores: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
+    """Each movie's ``k`` most relevant genome tags with their text.
+
+    Repeated (movie, tag) rows keep their highest relevance; rows without relevance or whose
+    tag is not in the vocabulary are left out. Ties are broken by tag id. A movie's group is
+    bounded by the size of the tag vocabulary, so the per-movie window stays small.
+    """
+    from pyspark.sql import Window
+
+    best = (scores.where(F.col("movieid").isNotNull() & F.col("tagid").isNotNull()
+                         & F.col("relevance").isNotNull())
+            .groupBy("movieid", "tagid").agg(F.max("relevance").alias("relevance")))
+    vocab = tags.where(F.col("tagid").isNotNull()).groupBy("tagid").agg(F.min("tag").alias("tag"))
+    named = best.join(vocab, "tagid", "inner")
+    w = Window.partitionBy("movieid").orderBy(F.desc("relevance"), F.asc("tagid"))
+    return (named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("movieid", "rank", "tagid", "tag", "relevance"))
+
+
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows, mean of the non-null ratings, first and last valid day."""
+    day = F.to_date(strict_time("ts"))
+    return (ratings.groupBy("userid")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
+                 F.min(day).alias("first_day"), F.max(day).alias("last_day")))

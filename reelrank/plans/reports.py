@@ -156,3 +156,36 @@ def approx_rating_quantiles_per_movie(spark: SparkSession, root: str) -> DataFra
     from reelrank.operators.approx import approx_rating_quantiles
 
     return approx_rating_quantiles(read_table(spark, root, "ratings"))
+
+
+def genome_top_tags_per_movie(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five most relevant genome tags of each movie."""
+    return reports.top_genome_tags(read_table(spark, root, "genome_scores"),
+                                   read_table(spark, root, "genome_tags"), k)
+
+
+GENOME_TOP_TAGS_PER_MOVIE_SQL = """
+WITH best AS (SELECT movieid, tagid, max(relevance) AS relevance FROM genome_scores
+              WHERE movieid IS NOT NULL AND tagid IS NOT NULL AND relevance IS NOT NULL
+              GROUP BY movieid, tagid),
+     vocab AS (SELECT tagid, min(tag) AS tag FROM genome_tags WHERE tagid IS NOT NULL
+               GROUP BY tagid),
+     ranked AS (SELECT b.movieid, b.tagid, v.tag, b.relevance,
+                       row_number() OVER (PARTITION BY b.movieid
+                                          ORDER BY b.relevance DESC, b.tagid) AS rank
+                FROM best b JOIN vocab v ON b.tagid = v.tagid)
+SELECT movieid, CAST(rank AS INTEGER) AS rank, tagid, tag, relevance FROM ranked WHERE rank <= 5
+"""
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: rating rows, mean rating, first and last valid day."""
+    return reports.user_activity(read_table(spark, root, "ratings"))
+
+
+USER_ACTIVITY_SQL = f"""
+SELECT userid, count(*) AS n_ratings, avg(rating) AS avg_rating,
+       CAST(min({STRICT_TS_SQL.format(c='ts')}) AS DATE) AS first_day,
+       CAST(max({STRICT_TS_SQL.format(c='ts')}) AS DATE) AS last_day
+FROM ratings GROUP BY userid
+"""

@@ -20,6 +20,8 @@ CASES = [
     (jobs.dataset_profile, jobs.DATASET_PROFILE_SQL, False),
     (jobs.ratings_with_movies, jobs.RATINGS_WITH_MOVIES_SQL, False),
     (jobs.orphan_ratings, jobs.ORPHAN_RATINGS_SQL, False),
+    (jobs.genome_top_tags_per_movie, jobs.GENOME_TOP_TAGS_PER_MOVIE_SQL, False),
+    (jobs.user_activity, jobs.USER_ACTIVITY_SQL, False),
 ]
 
 
@@ -107,3 +109,15 @@ def test_profile_counts_only_listed_movies_and_valid_days(spark):
     assert (p.rating_rows, p.movie_rows, p.tag_rows, p.users, p.movies_rated) == (4, 1, 1, 2, 1)
     assert (str(p.first_day), str(p.last_day), p.min_ratings_per_user) == \
         ("1999-12-31", "2001-02-03", 2)
+
+
+def test_top_genome_tags_dedupes_and_breaks_ties_by_tag(spark):
+    scores = spark.createDataFrame(
+        [(1, 3, 0.5), (1, 2, 0.5), (1, 1, 0.9), (1, 1, 0.2), (1, 4, None), (1, 9, 0.99),
+         (2, 1, 0.1)], "movieid bigint, tagid bigint, relevance double")
+    tags = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")],
+                                 "tagid bigint, tag string")
+    out = [(r.movieid, r["rank"], r.tagid, r.relevance)
+           for r in reports.top_genome_tags(scores, tags, k=2).orderBy("movieid", "rank")
+           .collect()]
+    assert out == [(1, 1, 1, 0.9), (1, 2, 2, 0.5), (2, 1, 1, 0.1)]
