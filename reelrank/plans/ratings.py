@@ -61,19 +61,22 @@ def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 def rating_batch_upsert(spark: SparkSession, root: str,
                         cutoff: str = "2012-01-01 00:00:00") -> DataFrame:
-    """Build a current table from rows before ``cutoff``, merge the later rows into it in place,
-    and return the merged table (it equals the current ratings over all rows)."""
+    """Build a current table from valid rows before ``cutoff``, merge the later valid rows into
+    it, and return the merged table (it equals the current ratings over all rows). The merge
+    counts of inserted and updated keys are logged."""
+    import logging
+
     from pyspark.sql import functions as F
 
     from reelrank.session import work_dir
-    from reelrank.sources.tables import VersionedTable
+    from reelrank.sources.tables import LatestTable
 
     valid = current.valid_ratings(read_table(spark, root, "ratings"))
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    table = VersionedTable(spark, work_dir(spark, "current_ratings"), key=current.KEY)
-    table.merge_latest(valid.where(F.col("ts") < cut))
-    result = table.merge_latest(valid.where(F.col("ts") >= cut))
-    table.last_merge = result
+    table = LatestTable(spark, work_dir(spark, "current_ratings"), key=current.KEY)
+    table.merge(valid.where(F.col("ts") < cut))
+    counts = table.merge(valid.where(F.col("ts") >= cut))
+    logging.getLogger(__name__).info("rating merge: %s", counts)
     return table.read()
 
 

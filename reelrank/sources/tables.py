@@ -1,81 +1,78 @@
-"""A keyed table stored as immutable versions, merged by copy-on-write.
+"""A keyed table that keeps, per key, the row with the greatest ordering value.
 
-Each merge writes a complete new version folder ``v<epoch>-<id>``; a version counts only once
-its ``_SUCCESS`` marker exists, and readers take the newest complete version. A failed merge
-leaves an incomplete folder that readers ignore, so the table never shows a half-applied
-batch, and nothing earlier is deleted.
+Merges are merge-on-read: a merge appends the batch's winning rows as a new batch of the
+table's changelog (work proportional to the batch, not the table), and readers resolve the
+greatest row per key over the newest snapshot plus later batches. Merging the same batch again
+appends rows that resolve to the same table, so the result does not change. ``compact`` writes a
+snapshot so reads do not grow with the history. Streaming jobs write the same format with their
+micro-batch ids as batch numbers.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources.files import exists, list_names
-
-_VERSION = re.compile(r"^v(\d{12})-[0-9a-f]+$")
+from reelrank.sources.changelog import EPOCH, Changelog
+from reelrank.sources.files import list_names
 
 
-class VersionedTable:
+class LatestTable:
     def __init__(self, spark: SparkSession, path: str, key=("userid", "movieid"),
-                 order=("ts", "rating"), schema: str = "userid bigint, movieid bigint, "
-                                                        "rating double, ts timestamp_ntz"):
+                 order=("ts", "rating"),
+                 schema: str = "userid bigint, movieid bigint, rating double, ts timestamp_ntz"):
         self.spark, self.path = spark, path.rstrip("/")
         self.key, self.order, self.schema = list(key), list(order), schema
-        self.columns = [c.split()[0] for c in schema.split(",")]
-        self.columns = [c.strip() for c in self.columns]
-        self.last_merge: dict | None = None
+        self.columns = [c.strip().split()[0] for c in schema.split(",")]
+        self.log = Changelog(spark, self.path, schema, self._resolve)
 
-    def versions(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_names(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), name))
-        return sorted(out)
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self.winners(rows.drop(EPOCH) if EPOCH in rows.columns else rows)
 
-    def latest(self) -> tuple[int, str] | None:
-        v = self.versions()
-        return v[-1] if v else None
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the greatest ``order`` value (max is combined map-side)."""
+        best = F.max(F.struct(*self.order)).alias("_best")
+        return (rows.groupBy(*self.key).agg(best)
+                .select(*self.key, *[F.col(f"_best.{c}").alias(c) for c in self.order])
+                .select(*self.columns))
 
     def read(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema + ", _change string")
-                .parquet(f"{self.path}/{v[1]}").select(*self.columns))
+        return self.log.read()
+
+    def compact(self) -> str | None:
+        return self.log.compact()
+
+    def appender(self, prepare=None):
+        """``foreachBatch`` writer: reduce each micro-batch to winners and append it."""
+        def reduce(batch: DataFrame) -> DataFrame:
+            rows = prepare(batch) if prepare else batch
+            return self.winners(rows)
+        return self.log.appender(reduce)
+
+    def _next_batch(self) -> int:
+        numbers = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.log.log_path)
+                   if n.startswith(f"{EPOCH}=")]
+        snap = self.log.latest_snapshot()
+        if snap:
+            numbers.append(snap[0])
+        return max(numbers) + 1 if numbers else 0
 
-    def merge_latest(self, batch: DataFrame, epoch: int | None = None) -> dict:
-        """Merge ``batch`` so that each key keeps its greatest ``order`` value.
+    def merge(self, batch: DataFrame) -> dict:
+        """Merge ``batch``: new keys are inserted, keys whose batch row is greater are updated.
 
-        New keys are inserted; keys whose batch row is greater are updated; everything else is
-        unchanged, so merging the same batch again changes nothing. Both sides meet in one
-        shuffle by key. When ``epoch`` is given and a version for it or a later epoch exists,
-        the batch was applied already and is skipped. Returns inserted and updated counts.
+        The counts compare the batch's winners with the table as it was; the batch itself is
+        written once, as the next batch of the changelog. Returns inserted, updated and the
+        batch number written.
         """
-        current = self.latest()
-        if epoch is not None and current is not None and current[0] >= epoch:
-            return {"inserted": 0, "updated": 0, "skipped": True}
-        number = epoch if epoch is not None else (current[0] + 1 if current else 0)
-        old = self.read().select(*self.key, F.struct(*self.order).alias("_v"),
-                                 F.lit(True).alias("_old"))
-        new = batch.select(*self.key, F.struct(*self.order).alias("_v"),
-                           F.lit(False).alias("_old"))
-        merged = (old.unionByName(new).groupBy(*self.key)
-                  .agg(F.max("_v").alias("_best"),
-                       F.max(F.when(F.col("_old"), F.col("_v"))).alias("_prev")))
-        change = (F.when(F.col("_prev").isNull(), F.lit("insert"))
-                  .when(F.col("_best") != F.col("_prev"), F.lit("update")))
-        out = merged.select(*self.key, *[F.col(f"_best.{c}").alias(c) for c in self.order],
-                            change.alias("_change"))
-        target = f"{self.path}/v{number:012d}-{uuid.uuid4().hex[:12]}"
-        out.select(*self.columns, "_change").write.mode("errorifexists").parquet(target)
-        stats = (self.spark.read.parquet(target).groupBy().agg(
-            F.count(F.when(F.col("_change") == "insert", 1)).alias("inserted"),
-            F.count(F.when(F.col("_change") == "update", 1)).alias("updated")).first())
-        self.last_merge = {"inserted": stats["inserted"], "updated": stats["updated"],
-                           "skipped": False, "version": target}
-        return self.last_merge
+        new = self.winners(batch).persist()
+        old = self.read().select(*self.key, F.struct(*self.order).alias("_old"))
+        cmp = new.select(*self.key, F.struct(*self.order).alias("_new")).join(
+            old, self.key, "left")
+        stats = cmp.agg(F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
+                        F.count(F.when(F.col("_old").isNotNull()
+                                       & (F.col("_new") > F.col("_old")), 1))
+                        .alias("updated")).first()
+        number = self._next_batch()
+        self.log.appender()(new, number)
+        new.unpersist()
+        return {"inserted": stats["inserted"], "updated": stats["updated"], "batch": number}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import strict_time
-from reelrank.streaming.changelog import Changelog, latest_by_epoch_resolver
+from reelrank.sources.changelog import Changelog, latest_by_epoch_resolver
 from reelrank.streaming.sources import rating_stream
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import current
-from reelrank.streaming.changelog import EPOCH, Changelog
+from reelrank.sources.tables import LatestTable
 from reelrank.streaming.sources import rating_stream
 
 CURRENT_SCHEMA = "userid bigint, movieid bigint, rating double, ts timestamp_ntz"
@@ -28,16 +28,14 @@ class IngestPaths:
     checkpoint: str
 
 
-def current_changelog(spark: SparkSession, target: str) -> Changelog:
+def current_changelog(spark: SparkSession, target: str) -> LatestTable:
     """The current-ratings table: per key the greatest (ts, rating) over all batches."""
-    return Changelog(spark, target, CURRENT_SCHEMA,
-                     lambda rows: current.latest_per_key(rows.drop(EPOCH)))
+    return LatestTable(spark, target, current.KEY, ("ts", "rating"), CURRENT_SCHEMA)
 
 
 def _upsert_batch(spark: SparkSession, target: str):
-    """Reduce a micro-batch to one winning row per key and append it to the changelog."""
-    return current_changelog(spark, target).appender(
-        lambda batch: current.latest_per_key(current.valid_ratings(batch)))
+    """Reduce a micro-batch to one winning row per key and append it to the table."""
+    return current_changelog(spark, target).appender(current.valid_ratings)
 
 
 def start_rating_ingest(spark: SparkSession, folder: str, paths: IngestPaths,

@@ -14,7 +14,7 @@ from reelrank.plans import exports, loading
 from reelrank.schemas import RAW, TABLE_NAMES
 from reelrank.session import work_dir
 from reelrank.sources import avro, catalog, delimited, jdbc
-from reelrank.sources.tables import VersionedTable
+from reelrank.sources.tables import LatestTable
 from reelrank.tables import read_tables
 from tests.conftest import ODD, SF_SMALL, assert_matches_sql, normalized
 
@@ -139,17 +139,22 @@ def _batch(spark, rows):
                                   "ts timestamp_ntz")
 
 
-def test_versioned_merge_inserts_updates_and_is_idempotent(spark):
-    table = VersionedTable(spark, work_dir(spark, "merge"))
-    first = table.merge_latest(_batch(spark, [(1, 1, 3.0, 1), (1, 2, 4.0, 1), (1, 2, 2.0, 5)]))
-    assert (first["inserted"], first["updated"]) == (2, 0)
+def test_merge_inserts_updates_and_is_idempotent(spark):
+    table = LatestTable(spark, work_dir(spark, "merge"))
+    first = table.merge(_batch(spark, [(1, 1, 3.0, 1), (1, 2, 4.0, 1), (1, 2, 2.0, 5)]))
+    assert (first["inserted"], first["updated"], first["batch"]) == (2, 0, 0)
     batch = _batch(spark, [(1, 1, 5.0, 2), (1, 2, 1.0, 3), (2, 1, 1.0, 1), (1, 1, 4.0, 2)])
-    second = table.merge_latest(batch)
+    second = table.merge(batch)
     assert (second["inserted"], second["updated"]) == (1, 1)
-    again = table.merge_latest(batch)
-    assert (again["inserted"], again["updated"]) == (0, 0)
+    again = table.merge(batch)
+    assert (again["inserted"], again["updated"], again["batch"]) == (0, 0, 2)
+    want = [(1, 1, 5.0, 2), (1, 2, 2.0, 5), (2, 1, 1.0, 1)]
     got = sorted((r.userid, r.movieid, r.rating, r.ts.day) for r in table.read().collect())
-    assert got == [(1, 1, 5.0, 2), (1, 2, 2.0, 5), (2, 1, 1.0, 1)]
+    assert got == want
+    table.compact()
+    assert table.merge(_batch(spark, [(3, 3, 1.0, 1)]))["batch"] == 3
+    got = sorted((r.userid, r.movieid, r.rating, r.ts.day) for r in table.read().collect())
+    assert got == sorted(want + [(3, 3, 1.0, 1)])
 
 
 def test_validated_load_publishes_all_or_nothing(spark):

@@ -13,7 +13,7 @@ from reelrank.operators import current
 from reelrank.plans import streams
 from reelrank.session import work_dir
 from reelrank.streaming import aggregates, ingest
-from reelrank.streaming.changelog import EPOCH
+from reelrank.sources.changelog import EPOCH
 from reelrank.tables import read_table
 from tests.conftest import ODD, SF_SMALL, assert_matches_sql, normalized
 
@@ -97,7 +97,7 @@ def test_movie_stats_and_daily_activity_survive_restart(spark):
 
 
 def test_changelog_reads_snapshot_plus_later_batches(spark):
-    from reelrank.streaming.changelog import Changelog, latest_by_epoch_resolver
+    from reelrank.sources.changelog import Changelog, latest_by_epoch_resolver
 
     log = Changelog(spark, work_dir(spark, "log"), "k bigint, v bigint",
                     latest_by_epoch_resolver(["k"]))
