@@ -136,3 +136,90 @@ def test_join_predictions_aligns_scores(spark):
     b = spark.createDataFrame([(1, 1, 3.0)], "userid bigint, movieid bigint, prediction double")
     out = models.join_predictions(a, b).collect()
     assert [(r.prediction_a, r.prediction_b, r.rating) for r in out] == [(4.0, 3.0, 5.0)]
+
+
+def test_factors_reproduce_the_model_scores(spark):
+    import numpy as np
+
+    cur = _current(spark, SF_SMALL).persist()
+    model = models.als_fit(cur)
+    f = {(r.entity, r.id): np.array(r.features) for r in models.factors(model).collect()}
+    scored = models.als_predict(model, cur.limit(200)).collect()
+    for r in scored:
+        want = float(f[("user", r.userid)] @ f[("movie", r.movieid)])
+        assert abs(want - r.prediction) < 1e-4
+
+
+def test_recommendations_equal_brute_force_over_the_factors(spark):
+    import numpy as np
+
+    cur = _current(spark, SF_SMALL).persist()
+    model = models.als_fit(cur)
+    listed = read_table(spark, SF_SMALL, "movies").select("movieid")
+    recs = models.recommend_unrated(model, cur, listed, k=10).collect()
+    users = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
+    allowed = {r.movieid for r in listed.collect()} & set(items)
+    rated = {}
+    for r in cur.select("userid", "movieid").collect():
+        rated.setdefault(r.userid, set()).add(r.movieid)
+    got = {}
+    for r in recs:
+        got.setdefault(r.userid, []).append((r["rank"], r.movieid, r.score))
+    assert set(got) == set(rated)
+    for u, rows in got.items():
+        cands = sorted(allowed - rated[u])
+        scores = {m: float(users[u] @ items[m]) for m in cands}
+        best = sorted(cands, key=lambda m: (-scores[m], m))[:10]
+        mine = [m for _, m, _ in sorted(rows)]
+        assert len(mine) == len(best)
+        # Equal up to float rounding: the k-th score matches and every pick is as good.
+        kth = scores[best[-1]]
+        assert all(scores[m] >= kth - 1e-4 for m in mine)
+
+
+def test_tuning_marks_the_lowest_mean_rmse(spark):
+    train = _planted(spark).limit(3000)
+    fitted, table = models.als_tune(train, ranks=(2, 4), regs=(0.01, 1.0), folds=2,
+                                    parallelism=2)
+    rows = table.collect()
+    assert len(rows) == 4 and sum(r.is_best for r in rows) == 1
+    best = min(rows, key=lambda r: r.mean_rmse)
+    assert best.is_best and fitted.bestModel.rank == best.rank
+
+
+def test_pipeline_metrics_equal_sql_over_the_written_predictions(spark):
+    import duckdb
+
+    from reelrank.session import work_dir
+
+    out = work_dir(spark, "pipeline")
+    report = modelling.als_pipeline(_current(spark, SF_SMALL), out, target=3000, seed=42,
+                                    ranks=(4,), regs=(0.1,), folds=2).first()
+    con = duckdb.connect()
+    path = out.replace("file:", "")
+    con.execute(f"CREATE VIEW p AS SELECT * FROM read_csv('{path}/*.csv', header=true)")
+    sql = """
+    WITH r AS (SELECT *, row_number() OVER (PARTITION BY userid
+                                            ORDER BY prediction DESC, movieid) AS i,
+                         row_number() OVER (PARTITION BY userid
+                                            ORDER BY rating DESC, movieid) AS j FROM p),
+         h AS (SELECT userid, i, rating >= 4 AS hit,
+                      sum(CASE WHEN rating >= 4 THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY userid ORDER BY i) AS hits FROM r),
+         std AS (SELECT userid, sum(CASE WHEN hit THEN hits / i ELSE 0 END)
+                                / sum(CASE WHEN hit THEN 1 ELSE 0 END) AS ap
+                 FROM h GROUP BY userid HAVING sum(CASE WHEN hit THEN 1 ELSE 0 END) > 0),
+         nd AS (SELECT userid,
+                  sum(CASE WHEN i <= 3 THEN (power(2, rating) - 1) / log2(i + 1) ELSE 0 END) AS d,
+                  sum(CASE WHEN j <= 3 THEN (power(2, rating) - 1) / log2(j + 1) ELSE 0 END) AS id
+                FROM r GROUP BY userid)
+    SELECT (SELECT count(*) FROM p), (SELECT sqrt(avg(power(rating - prediction, 2))) FROM p),
+           (SELECT avg(1.0 / n) FROM (SELECT count(*) AS n FROM p GROUP BY userid)),
+           (SELECT avg(ap) FROM std),
+           (SELECT avg(CASE WHEN id > 0 THEN d / id ELSE 0 END) FROM nd)"""
+    n, rmse, map_ref, map_std, ndcg = con.execute(sql).fetchone()
+    assert report.test_rows == n
+    for got, want in ((report.rmse, rmse), (report.map_reference, map_ref),
+                      (report.map_standard, map_std), (report.ndcg_at_3, ndcg)):
+        assert abs(got - want) < 1e-6

@@ -75,3 +75,38 @@ def test_approx_quantiles_within_rank_error(spark):
             positions = [i + 1 for i, v in enumerate(vals) if v == value]
             target = math.ceil(p * n)
             assert positions and min(abs(pos - target) for pos in positions) <= 0.01 * n + 1
+
+
+def test_per_user_metrics_never_gather_rows_in_one_partition(spark):
+    from pyspark.sql import functions as F
+
+    from reelrank.operators import ranking
+
+    r = read_table(spark, SF_SMALL, "ratings").where("movieid IS NOT NULL AND rating IS NOT NULL")
+    scored = r.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")) \
+        .withColumn("prediction", F.col("rating") * 0.5)
+    frames = [ranking.precision_recall_at_rank(scored, scored),
+              ranking.average_precision(scored, scored), ranking.ndcg(scored, scored),
+              ranking.linear_dcg(scored), ranking.top_k_per_user(scored)]
+    for df in frames:
+        assert "SinglePartition" not in _plan(df)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    from reelrank.operators import current
+    from reelrank.operators import quality as checks
+    from reelrank.operators import reports as ops
+    from reelrank.tables import read_tables
+
+    t = read_tables(spark, SF_SMALL)
+    moved = {name: df.repartition(13) for name, df in t.items()}
+
+    def runs(x):
+        return [ops.item_avg_rating(x["ratings"], x["movies"]),
+                ops.genre_avg_rating(x["ratings"], x["movies"]),
+                ops.orphan_ratings(x["ratings"], x["movies"]),
+                ops.dataset_profile(x["ratings"], x["movies"], x["tags"]),
+                checks.domain_violations(x), current.current_ratings(x["ratings"])]
+
+    for a, b in zip(runs(t), runs(moved)):
+        assert sorted(a.collect()) == sorted(b.collect())
