@@ -180,3 +180,12 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     return (ratings.groupBy("userid")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
                  F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar year of a valid rating time: rows, non-null ratings, mean."""
+    year = F.year(strict_time("ts"))
+    return (ratings.where(F.col("movieid").isNotNull()).withColumn("year", year)
+            .where(F.col("year").isNotNull()).groupBy("movieid", "year")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_ratings"),
+                 F.avg("rating").alias("avg_rating")))

@@ -189,3 +189,17 @@ SELECT userid, count(*) AS n_ratings, avg(rating) AS avg_rating,
        CAST(max({STRICT_TS_SQL.format(c='ts')}) AS DATE) AS last_day
 FROM ratings GROUP BY userid
 """
+
+
+def movie_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie and year of rating time: rows, ratings and mean rating."""
+    return reports.movie_rating_trend(read_table(spark, root, "ratings"))
+
+
+MOVIE_RATING_TREND_SQL = f"""
+SELECT movieid, CAST(year({STRICT_TS_SQL.format(c='ts')}) AS INTEGER) AS year,
+       count(*) AS n_rows, count(rating) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings
+WHERE movieid IS NOT NULL AND ({STRICT_TS_SQL.format(c='ts')}) IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -22,6 +22,7 @@ CASES = [
     (jobs.orphan_ratings, jobs.ORPHAN_RATINGS_SQL, False),
     (jobs.genome_top_tags_per_movie, jobs.GENOME_TOP_TAGS_PER_MOVIE_SQL, False),
     (jobs.user_activity, jobs.USER_ACTIVITY_SQL, False),
+    (jobs.movie_rating_trend, jobs.MOVIE_RATING_TREND_SQL, False),
 ]
 
 
