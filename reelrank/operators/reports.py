@@ -60,30 +60,38 @@ def genre_counts(movies: DataFrame) -> DataFrame:
             .orderBy(F.desc("genre_count"), F.asc("genres")))
 
 
-def _per_movie_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    totals = rating_totals_per_movie(ratings)
+def _per_movie_title(ratings: DataFrame, movies: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
+    totals = rating_totals_per_movie(ratings) if totals is None else totals
     return (totals.join(movies.select("movieid", "title"), "movieid", "inner")
             .groupBy("movieid", "title")
             .agg(_mean("rating_sum", "rating_n").alias("avg_rating"),
                  F.sum("rating_n").alias("rating_count")))
 
 
-def item_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Report 2: mean rating per (movieid, title), highest first, nulls last."""
-    return (_per_movie_title(ratings, movies).select("movieid", "title", "avg_rating")
+def item_avg_rating(ratings: DataFrame, movies: DataFrame,
+                    totals: DataFrame | None = None) -> DataFrame:
+    """Report 2: mean rating per (movieid, title), highest first, nulls last.
+
+    ``totals`` may pass precomputed ``rating_totals_per_movie`` so several reports share one
+    pass over the ratings.
+    """
+    return (_per_movie_title(ratings, movies, totals).select("movieid", "title", "avg_rating")
             .orderBy(F.desc_nulls_last("avg_rating"), F.asc("movieid"),
                      F.asc_nulls_last("title")))
 
 
-def item_rating_count(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def item_rating_count(ratings: DataFrame, movies: DataFrame,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Report 3: non-null ratings per (movieid, title), most first."""
-    return (_per_movie_title(ratings, movies).select("movieid", "title", "rating_count")
+    return (_per_movie_title(ratings, movies, totals).select("movieid", "title", "rating_count")
             .orderBy(F.desc("rating_count"), F.asc("movieid"), F.asc_nulls_last("title")))
 
 
-def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_avg_rating(ratings: DataFrame, movies: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
     """Report 4: mean over all paired ratings per genres string (not a mean of movie means)."""
-    totals = rating_totals_per_movie(ratings)
+    totals = rating_totals_per_movie(ratings) if totals is None else totals
     return (totals.join(movies.select("movieid", "genres"), "movieid", "inner")
             .groupBy("genres")
             .agg(_mean("rating_sum", "rating_n").alias("avg_rating"))
@@ -91,9 +99,9 @@ def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def top_rated_items(ratings: DataFrame, movies: DataFrame, min_count: int = 100,
-                    n: int = 10) -> DataFrame:
+                    n: int = 10, totals: DataFrame | None = None) -> DataFrame:
     """Report 5: the best ``n`` means among movies with at least ``min_count`` ratings."""
-    return (_per_movie_title(ratings, movies)
+    return (_per_movie_title(ratings, movies, totals)
             .where(F.col("rating_count") >= min_count)
             .select("movieid", "title", "avg_rating", "rating_count")
             .orderBy(F.desc_nulls_last("avg_rating"), F.asc("movieid"),
