@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.schemas import TIME_FORMAT
-
-# Shape of an accepted time text: four-digit year, two-digit fields, one space.
+# Shape of an accepted time text (yyyy-MM-dd HH:mm:ss): four-digit year, two-digit fields.
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -22,10 +20,14 @@ def _col(c) -> Column:
 
 
 def strict_time(c) -> Column:
-    """The time as TIMESTAMP_NTZ, or NULL when the text is null or not a valid time."""
+    """The time as TIMESTAMP_NTZ, or NULL when the text is null or not a valid time.
+
+    The pattern fixes the shape ``yyyy-MM-dd HH:mm:ss``; Spark's own string-to-timestamp cast then
+    rejects impossible dates and times (month 13, February 30, hour 24) and is several times
+    cheaper than a formatter-based parse.
+    """
     text = _col(c)
-    parsed = F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(text.rlike(TIME_SHAPE), parsed)
+    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def is_strict_time(c) -> Column:

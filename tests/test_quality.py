@@ -34,12 +34,13 @@ def test_check_matches_sql(spark, folder, job, sql):
 def test_strict_time_accepts_only_the_exact_format(spark):
     texts = ["2005-04-02 23:53:47", None, "bad", "", "n/a", "1112486027", "2005-04-02T23:53:47Z",
              "2005-13-01 00:00:00", "2005-02-30 10:00:00", "0000-00-00 00:00:00",
-             "2004-02-29 12:00:00", " 2005-04-02 23:53:47", "2005-4-2 23:53:47"]
+             "2004-02-29 12:00:00", " 2005-04-02 23:53:47", "2005-4-2 23:53:47",
+             "2004-02-29 24:00:00", "2004-02-28 23:59:60", "2005-04-02 23:53:47.5"]
     df = spark.createDataFrame([(t,) for t in texts], "ts string")
     got = [r.p for r in df.select(strict_time("ts").alias("p")).collect()]
     ok = [str(g) if g is not None else None for g in got]
     assert ok == ["2005-04-02 23:53:47", None, None, None, None, None, None, None, None, None,
-                  "2004-02-29 12:00:00", None, None]
+                  "2004-02-29 12:00:00", None, None, None, None, None]
 
 
 def test_parse_day_cuts_to_midnight_and_keeps_columns(spark):
