@@ -19,6 +19,10 @@ def register_tables(spark: SparkSession, db: str, root: str, tables: dict,
     reader options (for example an Avro reader schema). The drop removes catalog entries
     only: the tables are external, so their files stay.
     """
+    if fmt == "avro":
+        from reelrank.sources.avro import avro_format
+
+        fmt = avro_format(spark)
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")

@@ -121,6 +121,21 @@ def test_register_tables_twice_gives_same_catalog(spark):
     assert spark.table(f"{db}.ratings").columns == ["userid", "movieid", "rating", "ts"]
 
 
+def test_register_avro_tables_under_a_reader_schema(spark):
+    from reelrank.schemas import avro_schema_json
+
+    stored = work_dir(spark, "avro_tables")
+    df = read_tables(spark, SF_SMALL, ("genome_tags",))["genome_tags"]
+    avro.avro_write(df, f"{stored}/genome_tags")
+    db = f"a_{uuid.uuid4().hex[:6]}"
+    out = loading.register_stored_tables(
+        spark, stored, db, fmt="avro", schemas={"genome_tags": RAW["genome_tags"]},
+        options={"genome_tags": {"avroSchema": avro_schema_json("genome_tags",
+                                                                RAW["genome_tags"])}})
+    assert out.collect()[0].rows == df.count()
+    assert normalized(spark.table(f"{db}.genome_tags").collect()) == normalized(df.collect())
+
+
 def test_catalog_takes_declared_types(spark):
     stored = work_dir(spark, "typed")
     spark.createDataFrame([(1, "a")], "id bigint, s string").write.parquet(f"{stored}/t")
