@@ -45,22 +45,24 @@ def csv_load(spark: SparkSession, path: str, schema, null: str = "null",
 
 
 def csv_load_tolerant(spark: SparkSession, path: str, schema, sep: str = ",",
-                      quoted: bool = False) -> DataFrame:
+                      quoted: bool = False, index_col: bool = False) -> DataFrame:
     """Read a headed result file leniently.
 
     A line with more fields than the schema is skipped; a shorter line gets NULL for the
     missing fields; an empty field is NULL; values are cast with ``try_cast``. Without
     ``quoted`` every separator splits (no quoting at all) and text is kept byte for byte;
-    with it, standard double-quote rules apply.
+    with it, standard double-quote rules apply. With ``index_col`` the file starts each line
+    with a row index, which is read and dropped.
     """
     schema = _as_schema(schema)
-    n = len(schema.fields)
+    skip = 1 if index_col else 0
+    n = len(schema.fields) + skip
     if quoted:
         text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n + 1)])
         raw = (spark.read.options(**QUOTED).option("header", True).option("sep", sep)
                .option("mode", "PERMISSIVE").schema(text).csv(path))
         kept = raw.where(F.col(f"_c{n}").isNull())
-        fields = [F.col(f"_c{i}") for i in range(n)]
+        fields = [F.col(f"_c{i}") for i in range(skip, n)]
     else:
         # Each line is read whole (a separator that cannot occur), the header skipped, then
         # split on every separator so that the field count is exact.
@@ -70,7 +72,7 @@ def csv_load_tolerant(spark: SparkSession, path: str, schema, sep: str = ",",
                .option("ignoreTrailingWhiteSpace", False).schema(line).csv(path))
         parts = F.split(F.coalesce(F.col("line"), F.lit("")), re.escape(sep), -1)
         kept = raw.withColumn("_p", parts).where(F.size("_p") <= n)
-        fields = [F.try_element_at(F.col("_p"), F.lit(i + 1)) for i in range(n)]
+        fields = [F.try_element_at(F.col("_p"), F.lit(i + 1)) for i in range(skip, n)]
     cols = []
     for f, v in zip(schema.fields, fields):
         v = F.nullif(v, F.lit(""))
@@ -87,16 +89,22 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", null: str = "null",
      .option("nullValue", null).csv(path))
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = ",", header=None) -> str:
+def export_delimited(df: DataFrame, path: str, sep: str = ",", header=None,
+                     single_file: bool = True) -> str:
     """Write ``df`` in its order as one delimited file at ``path``, replacing an earlier file.
 
     The rows are sorted by the caller's plan in parallel; only the final write is a single
     task, because the result is one file. Fields holding the separator, quotes or line breaks
     are quoted with doubled inner quotes; NULL is an empty unquoted field; doubles are written
-    in their shortest exact form.
+    in their shortest exact form. With ``single_file=False`` the rows are written in parallel
+    as headed part files in folder ``path`` (part order follows the sort).
     """
     if header is not None:
         df = df.toDF(*header)
+    if not single_file:
+        (df.write.mode("overwrite").options(**QUOTED).option("header", True).option("sep", sep)
+         .option("nullValue", "").csv(path))
+        return path
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     (df.coalesce(1).write.mode("errorifexists").options(**QUOTED).option("header", True)
      .option("sep", sep).option("nullValue", "").csv(staging))

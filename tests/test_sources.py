@@ -48,6 +48,13 @@ def test_csv_tolerant_skips_long_lines_and_pads_short_ones(spark):
     assert sorted(out) == sorted([(1, "ok", 4.0), (3, "short", None), (5, '"q"', None)])
 
 
+def test_csv_tolerant_drops_a_leading_index_column(spark):
+    path = _file(",id,t\n0,1,a\n1,2,b,extra\n2,3\n")
+    out = delimited.csv_load_tolerant(spark, path, "id bigint, t string",
+                                      index_col=True).collect()
+    assert sorted(out) == [(1, "a"), (3, None)]
+
+
 def test_export_delimited_is_one_ordered_file_and_replaces_earlier(spark):
     rows = [(i, f"t{i}, with comma" if i % 3 == 0 else f' "q{i}" ', i / 7) for i in range(50)]
     rows.append((99, None, None))
