@@ -60,12 +60,15 @@ class LatestTable:
     def merge(self, batch: DataFrame) -> dict:
         """Merge ``batch``: new keys are inserted, keys whose batch row is greater are updated.
 
-        The counts compare the batch's winners with the table as it was; the batch itself is
-        written once, as the next batch of the changelog. Returns inserted, updated and the
+        The counts compare the batch's winners with the table as it was, for the batch's keys
+        only; the batch itself is written once, as the next batch of the changelog. Returns inserted, updated and the
         batch number written.
         """
         new = self.winners(batch).persist()
-        old = self.read().select(*self.key, F.struct(*self.order).alias("_old"))
+        # Only the batch's keys are resolved against the table: the stored rows are first
+        # reduced to those keys by a semi-join, so the aggregation is the size of the batch.
+        touched = self.log._rows().join(new.select(*self.key), self.key, "left_semi")
+        old = self._resolve(touched).select(*self.key, F.struct(*self.order).alias("_old"))
         cmp = new.select(*self.key, F.struct(*self.order).alias("_new")).join(
             old, self.key, "left")
         stats = cmp.agg(F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
