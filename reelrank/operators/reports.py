@@ -151,15 +151,15 @@ def dataset_profile(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> D
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per non-null movieid missing from movies: its rating rows and distinct users.
 
-    The anti-join runs on distinct movie ids first, so the large side is reduced to one row
-    per (movieid, userid) before any join; the per-user distinct count is a two-level
-    aggregate that Spark partially aggregates on both levels.
+    The anti-join runs on the raw rows against the distinct listed ids (measured, then
+    broadcast or salted), so only the orphan rows reach the two-level aggregate that counts
+    rows and distinct users.
     """
     listed = movies.select("movieid").where(F.col("movieid").isNotNull()).distinct()
-    per_user = (ratings.where(F.col("movieid").isNotNull())
-                .groupBy("movieid", "userid").agg(F.count(F.lit(1)).alias("n")))
-    return (per_user.join(listed, "movieid", "left_anti")
-            .groupBy("movieid")
+    rows = ratings.where(F.col("movieid").isNotNull()).select("movieid", "userid")
+    orphans = join_reference(rows, listed, "movieid", "left_anti")
+    per_user = orphans.groupBy("movieid", "userid").agg(F.count(F.lit(1)).alias("n"))
+    return (per_user.groupBy("movieid")
             .agg(F.sum("n").alias("n_rows"), F.count("userid").alias("n_users")))
 
 
