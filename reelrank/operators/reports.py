@@ -197,3 +197,25 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
             .where(F.col("year").isNotNull()).groupBy("movieid", "year")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_ratings"),
                  F.avg("rating").alias("avg_rating")))
+
+
+def tag_text_counts(tags: DataFrame) -> DataFrame:
+    """Tag applications per folded tag text (case, spacing and Unicode form folded).
+
+    Output per non-empty folded text: n_rows (applications), n_forms (distinct texts as typed)
+    and n_users (distinct users). Tags are first reduced to distinct (text, user) pairs, and the
+    folding runs once per distinct text, so the Python step sees the vocabulary, not the rows.
+    """
+    from reelrank.functions.text import fold_text
+
+    pairs = (tags.where(F.col("tag").isNotNull()).groupBy("tag", "userid")
+             .agg(F.count(F.lit(1)).alias("n")))
+    forms = pairs.select("tag").distinct().withColumn("folded", fold_text("tag"))
+    folded = pairs.join(forms, "tag").where(F.col("folded") != "")
+    per_user = folded.groupBy("folded", "userid").agg(F.sum("n").alias("n"))
+    users = per_user.groupBy("folded").agg(F.sum("n").alias("n_rows"),
+                                           F.count("userid").alias("n_users"))
+    n_forms = forms.where(F.col("folded") != "").groupBy("folded").agg(
+        F.count(F.lit(1)).alias("n_forms"))
+    return (users.join(n_forms, "folded").select(F.col("folded").alias("tag"), "n_rows",
+                                                 "n_forms", "n_users"))

@@ -203,3 +203,18 @@ FROM ratings
 WHERE movieid IS NOT NULL AND ({STRICT_TS_SQL.format(c='ts')}) IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def tag_text_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tag applications per tag text folded for case, spacing and Unicode form."""
+    return reports.tag_text_counts(read_table(spark, root, "tags"))
+
+
+TAG_TEXT_COUNTS_SQL = r"""
+WITH t AS (SELECT tag, userid,
+                  lower(regexp_replace(trim(nfc_normalize(tag)), '\s+', ' ', 'g')) AS folded
+           FROM tags WHERE tag IS NOT NULL)
+SELECT folded AS tag, count(*) AS n_rows, count(DISTINCT tag) AS n_forms,
+       count(DISTINCT userid) AS n_users
+FROM t WHERE folded <> '' GROUP BY folded
+"""

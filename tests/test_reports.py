@@ -23,6 +23,7 @@ CASES = [
     (jobs.genome_top_tags_per_movie, jobs.GENOME_TOP_TAGS_PER_MOVIE_SQL, False),
     (jobs.user_activity, jobs.USER_ACTIVITY_SQL, False),
     (jobs.movie_rating_trend, jobs.MOVIE_RATING_TREND_SQL, False),
+    (jobs.tag_text_counts, jobs.TAG_TEXT_COUNTS_SQL, False),
 ]
 
 
@@ -122,3 +123,15 @@ def test_top_genome_tags_dedupes_and_breaks_ties_by_tag(spark):
            for r in reports.top_genome_tags(scores, tags, k=2).orderBy("movieid", "rank")
            .collect()]
     assert out == [(1, 1, 1, 0.9), (1, 2, 2, 0.5), (2, 1, 1, 0.1)]
+
+
+def test_tag_forms_fold_case_spacing_and_accents(spark):
+    tags = spark.createDataFrame(
+        [(1, 1, "Dark Tale", None), (2, 1, "DARK TALE", None), (2, 2, " dark  tale ", None),
+         (3, 1, "Caf\u00e9", None), (3, 2, "Cafe\u0301", None), (4, 1, "", None),
+         (4, 2, None, None)], "userid bigint, movieid bigint, tag string, ts string")
+    out = {r.tag: (r.n_rows, r.n_forms, r.n_users)
+           for r in reports.tag_text_counts(tags).collect()}
+    assert out == {"dark tale": (3, 3, 2), "caf\u00e9": (2, 2, 1)}
+    plan = reports.tag_text_counts(tags)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan
