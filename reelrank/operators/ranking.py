@@ -194,9 +194,12 @@ def compare_models(named_predictions: dict[str, DataFrame], k: int = 3,
                    model_col: str = "model") -> DataFrame:
     """One row per model: scored pairs, RMSE, reference-form mAP and NDCG at ``k``.
 
-    Each model's truth is its own scored pairs with their ratings. All models are scored in one
-    pass, grouped by the model name.
+    Each model's truth is its own scored pairs with their ratings. All models are scored
+    together, grouped by the model name; the combined pairs are checkpointed once to the shared
+    checkpoint folder so the three metrics read them instead of recomputing their inputs.
     """
+    from reelrank.session import ensure_checkpoint_dir
+
     parts = [df.select(F.lit(name).alias(model_col), "userid", "movieid",
                        F.col("rating").cast("double").alias("rating"),
                        F.col("prediction").cast("double").alias("prediction"))
@@ -204,6 +207,8 @@ def compare_models(named_predictions: dict[str, DataFrame], k: int = 3,
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
+    ensure_checkpoint_dir(allp.sparkSession)
+    allp = allp.checkpoint(eager=True)
     users = (model_col, "userid")
     err = rmse(allp, group=(model_col,))
     maps = mean_average_precision(allp, allp, users=users, group=(model_col,)) \
