@@ -7,7 +7,6 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from reelrank.operators import current
 from reelrank.plans import streams
