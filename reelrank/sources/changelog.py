@@ -60,7 +60,8 @@ class Changelog:
                 found.append((int(m.group(1)), name))
         return max(found) if found else None
 
-    def _rows(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """Snapshot rows (tagged with their batch id) plus the log batches after it."""
         empty = self.spark.createDataFrame([], f"{self.schema}, {EPOCH} bigint")
         log = (self.spark.read.schema(f"{self.schema}, {EPOCH} bigint").parquet(self.log_path)
                if exists(self.spark, self.log_path) else empty)
@@ -74,11 +75,11 @@ class Changelog:
 
     def read(self) -> DataFrame:
         """The resolved table: newest snapshot plus the batches after it."""
-        return self.resolve(self._rows())
+        return self.resolve(self.rows())
 
     def compact(self) -> str | None:
         """Write the resolved table as a snapshot covering every batch logged so far."""
-        rows = self._rows()
+        rows = self.rows()
         newest = rows.agg(F.max(EPOCH)).first()[0]
         if newest is None:
             return None

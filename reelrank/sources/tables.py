@@ -67,7 +67,7 @@ class LatestTable:
         new = self.winners(batch).persist()
         # Only the batch's keys are resolved against the table: the stored rows are first
         # reduced to those keys by a semi-join, so the aggregation is the size of the batch.
-        touched = self.log._rows().join(new.select(*self.key), self.key, "left_semi")
+        touched = self.log.rows().join(new.select(*self.key), self.key, "left_semi")
         old = self._resolve(touched).select(*self.key, F.struct(*self.order).alias("_old"))
         cmp = new.select(*self.key, F.struct(*self.order).alias("_new")).join(
             old, self.key, "left")
