@@ -51,8 +51,9 @@ def csv_load_tolerant(spark: SparkSession, path: str, schema, sep: str = ",",
     A line with more fields than the schema is skipped; a shorter line gets NULL for the
     missing fields; an empty field is NULL; values are cast with ``try_cast``. Without
     ``quoted`` every separator splits (no quoting at all) and text is kept byte for byte;
-    with it, standard double-quote rules apply. With ``index_col`` the file starts each line
-    with a row index, which is read and dropped.
+    with it, standard double-quote rules apply (there, a line whose only extra field is empty
+    cannot be told apart from a full line and is kept). With ``index_col`` the file starts
+    each line with a row index, which is read and dropped.
     """
     schema = _as_schema(schema)
     skip = 1 if index_col else 0
