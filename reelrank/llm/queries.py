@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.neighbours import nearest
 from reelrank.llm.packing import pack
+from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.simhash import near_duplicates
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokens import WORD_TOKENIZER, tokenizer_file
@@ -37,3 +39,18 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates(documents(spark, folder))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs more than once in the documents."""
+    found = remove_repeats(documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("rest.doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
