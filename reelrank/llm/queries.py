@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.labelled import held_out
+from reelrank.llm.line_quality import fit_line_quality, score_line_quality
 from reelrank.llm.neighbours import nearest
 from reelrank.llm.packing import pack
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.simhash import near_duplicates
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokens import WORD_TOKENIZER, tokenizer_file
+from reelrank.llm.toxicity import fit_toxicity, score_toxicity
 from reelrank.session import work_dir
 from reelrank.tables import table_path
 
@@ -54,3 +57,23 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("rest.doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model fitted to the labels that are not held
+    out."""
+    docs = documents(spark, folder)
+    model = fit_toxicity(docs, spark.read.parquet(table_path(folder, "labels")))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality with a model fitted to the labels that are not held
+    out."""
+    docs = documents(spark, folder)
+    model = fit_line_quality(docs, spark.read.parquet(table_path(folder, "labels")))
+    return score_line_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
