@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.cascade import judged
 from reelrank.llm.labelled import held_out
 from reelrank.llm.line_quality import fit_line_quality, score_line_quality
 from reelrank.llm.neighbours import nearest
@@ -77,3 +78,10 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_line_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by the cascade of quality rules."""
+    return judged(documents(spark, folder).select("doc_id", "text")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "failed_rule")
