@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.byte_bpe import RANK_FILE, encoded
 from reelrank.llm.cascade import judged
 from reelrank.llm.labelled import held_out
 from reelrank.llm.line_quality import fit_line_quality, score_line_quality
@@ -12,6 +15,7 @@ from reelrank.llm.neighbours import nearest
 from reelrank.llm.packing import pack
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.simhash import near_duplicates
+from reelrank.llm.surrogates import with_surrogates
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokens import WORD_TOKENIZER, tokenizer_file
 from reelrank.llm.toxicity import fit_toxicity, score_toxicity
@@ -85,3 +89,20 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged(documents(spark, folder).select("doc_id", "text")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_rule")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace personal data and credentials in all documents. The key is the setting
+    ``spark.reelrank.surrogateKey``, or a new one for this run alone."""
+    key = spark.conf.get("spark.reelrank.surrogateKey", None) or secrets.token_hex(32)
+    found = with_surrogates(documents(spark, folder).select("doc_id", "text"), key)
+    return found.select("rest.doc_id", "text", "kinds")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with byte-level BPE and decode the ids."""
+    found, coder = encoded(spark, documents(spark, folder).select("doc_id", "text"),
+                           tokenizer_file(None, RANK_FILE))
+    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
