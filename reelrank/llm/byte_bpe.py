@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
            r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-PLACES = 1 << 19
-KEPT_WORDS = 200_000
+PLACES = 1 << 18
+KEPT_WORDS = 100_000
+SLOTS = 1 << 17
 SHARE_COUNTED = 0.1
 NO_RANK = 1 << 40
 
@@ -78,10 +79,10 @@ class ByteBpe:
     def _merged(self, left: Column, right: Column) -> Column:
         """The id that two ids make together, or null."""
         pair = F.shiftleft(left, 16) + right
-        first = F.get(self.pairs, F.pmod(F.xxhash64(pair), F.lit(PLACES)))
-        second = F.get(self.pairs, F.pmod(F.shiftright(F.xxhash64(pair), 32), F.lit(PLACES)))
-        return (F.when(F.shiftright(first, 16) == pair, first.bitwiseAND(F.lit(65535)))
-                .when(F.shiftright(second, 16) == pair, second.bitwiseAND(F.lit(65535))))
+        places = F.array(F.xxhash64(pair), F.shiftright(F.xxhash64(pair), 32))
+        entries = F.transform(places, lambda code: F.get(self.pairs, F.pmod(code, F.lit(PLACES))))
+        return F.get(F.filter(entries, lambda own: F.shiftright(own, 16) == pair),
+                     F.lit(0)).bitwiseAND(F.lit(65535))
 
     def fold(self, word: Column) -> Column:
         """The ids of one word: merge the pair of lowest rank, the first of equals, again and
@@ -109,27 +110,24 @@ class ByteBpe:
         words = (docs.select("text").sample(SHARE_COUNTED, seed=1)
                  .select(F.explode(words_of(F.col("text"))).alias("word"))
                  .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
-        slots = 1 << max(1, size.bit_length())
         rows = (words.select("word", F.array_join(self.fold(F.col("word")), " ").alias("ids"))
-                .select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"),
+                .select(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot"),
                         F.concat(F.lit("\x01"), "word", F.lit("\x02"), "ids").alias("entry"))
                 .filter(~F.col("entry").rlike("\x01.*[\x01\x02\x03].*\x02")).collect())
-        table = [""] * slots
+        table = [""] * SLOTS
         for row in rows:
             table[row.slot] += row.entry
         return F.split(F.lit("\x03".join(table)), "\x03")
 
     def encode(self, text: Column, table: Column) -> Column:
         """The ids of a text as an array, with a table of :meth:`word_table`."""
-        slots = F.size(table)
-
         def ids_of(word: Column) -> Column:
             key = F.concat(F.lit("\x01"), word, F.lit("\x02"))
-            slot = F.get(table, F.pmod(F.xxhash64(word), slots))
-            known = F.substring_index(
-                F.call_function("substring_index", slot, key, F.lit(-1)), "\x01", 1)
-            return F.when(F.contains(slot, key), known).otherwise(
-                F.array_join(self.fold(word), " "))
+            slot = F.get(table, F.pmod(F.xxhash64(word), F.lit(SLOTS)))
+            known = F.transform(F.array(slot), lambda own: F.when(
+                F.contains(own, key), F.substring_index(F.call_function(
+                    "substring_index", own, key, F.lit(-1)), "\x01", 1)))[0]
+            return F.coalesce(known, F.array_join(self.fold(word), " "))
 
         joined = F.array_join(F.transform(words_of(text), ids_of), " ")
         return F.when(F.length(text) > 0, F.split(joined, " ").cast("array<int>")).otherwise(

@@ -1,15 +1,15 @@
 """Removal of every long byte string that occurs more than once in a corpus.
 
 A suffix array over all positions would be many times the corpus. Here only one suffix in about
-170 bytes is sorted: of the stretch that a string of the given length covers, the 64 bytes with
+150 bytes is sorted: of the stretch that a string of the given length covers, the 96 bytes with
 the least hash are its anchor, so equal strings have their anchors at the same place. Strings
 next to each other share an anchor and form a run.
 
 1. Runs whose whole stretch occurs twice are repeats, all strings in them included.
 2. Where runs agree at the anchor but not as a whole, the suffixes that start at their anchors
    are range-partitioned by their leading bytes (sampled splitters), sorted in each bucket by
-   multikey quicksort, and the strings of runs with equal leads are compared. A lead that a
-   splitter has cut in two is compared once more across the buckets.
+   multikey quicksort, and the strings of runs with equal leads are compared. Strings
+   that a neighbouring bucket can hold as well are compared once more across the buckets.
 
 Both steps are exact but for collisions of 128-bit hashes.
 """
@@ -21,14 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.session import ensure_checkpoint_dir, work_dir
 
-LEAD = 64
+LEAD = 96
 SEGMENT = 1 << 20
 POSITION_BITS = np.uint64((1 << 24) - 1)
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -136,23 +136,39 @@ def multikey_quicksort(keys: np.ndarray) -> list[np.ndarray]:
     return groups
 
 
-def _settle(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
-    """Compare the strings of one bucket's runs. Gives stretches of repeated strings and, for the
-    first and last lead, whose runs may go on in another bucket, one row per different string."""
+def common_prefix(a: bytes, b: bytes) -> int:
+    """How many leading bytes two strings share."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[:middle] == b[:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _settle(rows: list[dict], below: bytes, above: bytes, length: int
+            ) -> Iterator[pa.RecordBatch]:
+    """Compare the strings of one bucket's runs. Gives stretches of repeated strings and one row
+    per different string that can occur in another bucket: of a string that starts before the
+    anchor, the part from the anchor on must be shared with ``below`` or ``above``, the nearest
+    suffixes of the buckets next to this one."""
     leads = np.frombuffer(b"".join(r["suffix"][:LEAD] for r in rows), ">u8").astype(np.uint64)
     groups = multikey_quicksort(leads.reshape(-1, LEAD // 8))
     chunk: list[int] = []
-    edges: set[int] = set()
     size = 0
     for at, group in enumerate(groups):
-        edge = at in (0, len(groups) - 1)
-        if len(group) > 1 or edge:
+        reach = 0
+        for k in group.tolist():
+            rows[k]["reach"] = max(common_prefix(rows[k]["suffix"], below),
+                                   common_prefix(rows[k]["suffix"], above))
+            reach = max(reach, rows[k]["reach"])
+        if len(group) > 1 or reach >= LEAD:
             chunk += group.tolist()
             size += sum(len(rows[k]["before"]) + len(rows[k]["suffix"]) for k in group.tolist())
-            if edge:
-                edges.update(group.tolist())
         if chunk and (size >= SEGMENT or at == len(groups) - 1):
-            yield _compare([rows[k] for k in chunk], [k in edges for k in chunk], length)
+            yield _compare([rows[k] for k in chunk], length)
             chunk, size = [], 0
 
 
@@ -176,7 +192,7 @@ def _hashes_of(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
             np.repeat(np.arange(len(texts)), counts))
 
 
-def _compare(rows: list[dict], edges: list[bool], length: int) -> pa.RecordBatch:
+def _compare(rows: list[dict], length: int) -> pa.RecordBatch:
     a, b, owner = _hashes_of([r["before"] + r["suffix"] for r in rows], length)
     shared = np.array([r["shared"] for r in rows])[owner]
     order = np.argsort(a, kind="stable")
@@ -187,14 +203,15 @@ def _compare(rows: list[dict], edges: list[bool], length: int) -> pa.RecordBatch
     repeated[order] = known[number]
 
     counts = np.bincount(owner, minlength=len(rows))
-    start = np.arange(len(a)) - (np.cumsum(counts) - counts)[owner]
-    start += np.array([r["first"] for r in rows])[owner]
+    offset = np.arange(len(a)) - (np.cumsum(counts) - counts)[owner]
+    start = offset + np.array([r["first"] for r in rows])[owner]
     told = repeated & ~shared
     follows = np.r_[False, told[:-1] & (owner[1:] == owner[:-1])]
     goes_on = np.r_[told[1:] & (owner[1:] == owner[:-1]), False]
     firsts, lasts = np.flatnonzero(told & ~follows), np.flatnonzero(told & ~goes_on)
     edge = order[new]
-    edge = edge[np.array(edges)[owner[edge]]]
+    from_anchor = length + offset - np.array([len(r["before"]) for r in rows])[owner]
+    edge = edge[(from_anchor <= np.array([r["reach"] for r in rows])[owner])[edge]]
 
     at = np.r_[firsts, edge]
     none = np.arange(len(at)) < len(firsts)
@@ -223,6 +240,21 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(found, RUNS_SCHEMA)
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``texts`` with zstandard frames in the place of its binary column ``text``: whole texts
+    are what takes room in a shuffle."""
+
+    def squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            frames = pa.array([compressor.compress(t) for t in batch.column(at).to_pylist()],
+                              pa.binary())
+            yield batch.set_column(at, "text", frames)
+
+    return texts.mapInArrow(squeezed, texts.schema)
+
+
 def _same_text(a: str, b: str) -> Column:
     return (F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
             & (F.col(f"{a}.text_crc") == F.col(f"{b}.text_crc")))
@@ -236,31 +268,48 @@ def repeated_stretches(spark: SparkSession, texts: DataFrame, length: int) -> Da
     runs = spark.read.schema(RUNS_SCHEMA).parquet(path)
 
     place = F.struct("doc_id", "text_crc", "first", "last", "anchor")
-    kinds = (runs.groupBy("lead", "whole").agg(F.count("*").alias("n"), F.min(place).alias("at"))
-             .filter(F.col("lead").isNotNull()).checkpoint())
+    kinds = runs.groupBy("lead", "whole").agg(F.count("*").alias("n"), F.min(place).alias("at"))
+    kinds.write.parquet(f"{path}-kinds")
+    kinds = spark.read.schema(kinds.schema).parquet(f"{path}-kinds")
     whole = (runs.join(kinds.filter("n > 1").select("lead", "whole"), ["lead", "whole"])
              .select("doc_id", "text_crc", "first", "last"))
     mixed = kinds.groupBy("lead").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     wanted = (kinds.join(mixed, "lead").select("at.*", (F.col("n") > 1).alias("shared"))
               .groupBy("doc_id", "text_crc")
               .agg(F.collect_list(F.struct("first", "last", "anchor", "shared")).alias("runs")))
-    cut = (texts.alias("t").join(wanted.alias("w"), _same_text("t", "w"))
-           .select("t.doc_id", "t.text_crc", "text", F.explode("runs").alias("run")))
-    from_anchor = F.col("run.last") + length - F.col("run.anchor")
-    suffixes = cut.select(
-        "doc_id", "text_crc", "run.first", "run.shared",
-        F.substring("text", (F.col("run.first") + 1).cast("int"),
-                    (F.col("run.anchor") - F.col("run.first")).cast("int")).alias("before"),
-        F.substring("text", (F.col("run.anchor") + 1).cast("int"),
-                    from_anchor.cast("int")).alias("suffix"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expander = zstandard.ZstdDecompressor()
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                text = expander.decompress(row["text"])
+                rows += [{"doc_id": row["doc_id"], "text_crc": row["text_crc"],
+                          "first": r["first"], "shared": r["shared"],
+                          "before": text[r["first"]:r["anchor"]],
+                          "suffix": text[r["anchor"]:r["last"] + length]} for r in row["runs"]]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+                ("doc_id", pa.int64()), ("text_crc", pa.int64()), ("first", pa.int64()),
+                ("shared", pa.bool_()), ("before", pa.binary()), ("suffix", pa.binary())]))
+
+    suffixes = (_compressed(texts).alias("t").join(wanted.alias("w"), _same_text("t", "w"))
+                .select("t.doc_id", "t.text_crc", "text", "runs")
+                .mapInArrow(cut, "doc_id long, text_crc long, first long, shared boolean, "
+                                 "before binary, suffix binary"))
+    buckets = (suffixes.repartitionByRange("suffix")
+               .withColumn("bucket", F.spark_partition_id()).checkpoint())
+    bounds = sorted(tuple(r) for r in buckets.groupBy("bucket").agg(
+        F.min("suffix"), F.max("suffix")).collect())
+    nearest = {bucket: (bytes(bounds[i - 1][2]) if i else b"",
+                        bytes(bounds[i + 1][1]) if i + 1 < len(bounds) else b"")
+               for i, (bucket, _, _) in enumerate(bounds)}
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            yield from _settle(rows, length)
+            yield from _settle(rows, *nearest[rows[0]["bucket"]], length)
 
-    found = (suffixes.repartitionByRange("suffix").mapInArrow(settled, SETTLED_SCHEMA)
-             .checkpoint())
+    found = buckets.mapInArrow(settled, SETTLED_SCHEMA).checkpoint()
     across = (found.filter("hash_a is not null").groupBy("hash_a", "hash_b")
               .agg(F.count("*").alias("buckets"), F.max("repeated").alias("known"),
                    F.collect_list(F.when(~F.col("repeated"), F.struct(
@@ -307,17 +356,19 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     stretches = (repeated_stretches(spark, keyed.drop("rest"), length)
                  .groupBy("doc_id", "text_crc")
                  .agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
-    joined = (keyed.alias("t").join(stretches.alias("s"), _same_text("t", "s"), "left")
+    joined = (_compressed(keyed).alias("t").join(stretches.alias("s"), _same_text("t", "s"), "left")
               .select("rest", "text", "stretches"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expander = zstandard.ZstdDecompressor()
         for batch in batches:
+            texts = [expander.decompress(t) for t in batch.column(1).to_pylist()]
             found = [_without(t, s, length) for t, s in zip(
-                batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+                texts, batch.column(2).to_pylist(), strict=True)]
             spans = pa.array([[{"start": a, "stop": b} for a, b in s] for _, s in found],
                              pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.compute.binary_length(batch.column(1)).cast(pa.int64()),
+                [batch.column(0), pa.array(list(map(len, texts)), pa.int64()),
                  pa.array([k for k, _ in found], pa.binary()), spans],
                 ["rest", "n_bytes", "kept", "spans"])
 
