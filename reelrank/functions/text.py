@@ -23,4 +23,4 @@ def nfc(texts: pd.Series) -> pd.Series:
 def fold_text(c) -> Column:
     """NFC form, lower case, no leading or trailing space, inner white space runs as one space."""
     text = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(nfc(text)), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(nfc(text), r"\s+", " ")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an accepted time text (yyyy-MM-dd HH:mm:ss): four-digit year, two-digit fields.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -37,4 +37,4 @@ def is_strict_time(c) -> Column:
 
 def day_of(c) -> Column:
     """Midnight of the day of a valid time text, as TIMESTAMP_NTZ; NULL otherwise."""
-    return F.date_trunc("day", strict_time(c)).cast("timestamp_ntz")
+    return F.to_date(strict_time(c)).cast("timestamp_ntz")

@@ -3,7 +3,7 @@ evaluation pipelines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import current, features, models, ranking, sampling
@@ -127,8 +127,9 @@ def hybrid_pipeline(ratings: DataFrame, movies: DataFrame, out: str, target: int
                     regs=models.REG_PARAMS, folds: int = 4) -> DataFrame:
     """The ALS pipeline with a genre forest blended in.
 
-    Genre features are fitted on the whole movie table; one split of the sampled ratings
-    joined to movies feeds both models, so no test pair is used in training. Test pairs both
+    Genre features are fitted on the whole movie table; one split of the sampled ratings feeds
+    both models, so no test pair is used in training. A movie listed more than once counts by its
+    first title, so that each pair is scored once. Test pairs both
     models score get ``weights[0] * ALS + weights[1] * forest``; the blended predictions (with
     title, genres and day) are written to ``out`` and evaluated, and ``dropped_rows`` counts
     the test pairs lost because ALS could not score them.
@@ -136,8 +137,10 @@ def hybrid_pipeline(ratings: DataFrame, movies: DataFrame, out: str, target: int
     spark = ratings.sparkSession
     encoded, _ = features.genre_features(movies)
     sample = sampling.sample_to_size(ratings, target, seed)
-    joined = join_reference(sample, encoded.select("movieid", "title", "genres", "genre_vec"))
-    split = sampling.random_split(joined, (0.7, 0.3), seed).persist()
+    listed = (encoded.select("movieid", "title", "genres", "genre_vec", F.row_number().over(
+        Window.partitionBy("movieid").orderBy("title", "genres")).alias("listing"))
+        .where("listing = 1").drop("listing"))
+    split = join_reference(sampling.random_split(sample, (0.7, 0.3), seed), listed).persist()
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     tuned, _ = models.als_tune(train, ranks, regs, folds, seed=seed)

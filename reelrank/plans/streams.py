@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.session import work_dir
 from reelrank.streaming import aggregates, ingest
 
-RATINGS_FILE = "ratings.parquet"
+
+def ratings_path(root: str) -> str:
+    """The ratings table as a pattern that matches nothing else: Spark streams a single file only
+    from a pattern, and a folder from either."""
+    return f"{root.rstrip('/')}/rating[s].parquet"
 
 
 def stream_rating_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_ingest")
     paths = ingest.IngestPaths(f"{base}/current", f"{base}/quarantine", f"{base}/checkpoint")
-    ingest.run_rating_ingest(spark, root, paths, pattern=RATINGS_FILE)
+    ingest.run_rating_ingest(spark, ratings_path(root), paths)
     return ingest.current_table(spark, paths.target)
 
 
 def stream_movie_stats(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_movie_stats")
-    aggregates.start_movie_stats(spark, root, f"{base}/out", f"{base}/checkpoint",
-                                 pattern=RATINGS_FILE).awaitTermination()
+    aggregates.start_movie_stats(spark, ratings_path(root), f"{base}/out",
+                                 f"{base}/checkpoint").awaitTermination()
     return aggregates.movie_stats_table(spark, f"{base}/out")
 
 
@@ -32,8 +36,8 @@ FROM ratings WHERE movieid IS NOT NULL GROUP BY movieid
 
 def stream_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_daily")
-    for q in aggregates.start_daily_activity(spark, root, f"{base}/out", f"{base}/checkpoint",
-                                             pattern=RATINGS_FILE):
+    for q in aggregates.start_daily_activity(spark, ratings_path(root), f"{base}/out",
+                                             f"{base}/checkpoint"):
         q.awaitTermination()
     return aggregates.daily_activity_table(spark, f"{base}/out")
 
@@ -41,9 +45,8 @@ def stream_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_activity_watermarked(spark: SparkSession, root: str,
                                       lateness: str = "7 days") -> DataFrame:
     base = work_dir(spark, "stream_daily_watermarked")
-    aggregates.start_daily_counts_watermarked(spark, root, f"{base}/out",
-                                              f"{base}/checkpoint", lateness,
-                                              pattern=RATINGS_FILE).awaitTermination()
+    aggregates.start_daily_counts_watermarked(spark, ratings_path(root), f"{base}/out",
+                                              f"{base}/checkpoint", lateness).awaitTermination()
     return aggregates.daily_counts_table(spark, f"{base}/out")
 
 

@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    spark-submit reelrank/run.py plans.reports.movie_avg_rating /data/movielens /out/avg
+    spark-submit run_job.py plans.reports.movie_avg_rating /data/movielens /out/avg
     python -m reelrank.run plans.quality.domain_violations /data/movielens /out/domains
 
 The job is named by its module path under ``reelrank`` and its function name; it is called

@@ -35,7 +35,7 @@ def csv_load(spark: SparkSession, path: str, schema, null: str = "null",
     schema = _as_schema(schema)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.options(**QUOTED).option("header", True).option("mode", "FAILFAST")
-           .option("multiLine", multiline).schema(text).csv(path))
+           .option("columnPruning", False).option("multiLine", multiline).schema(text).csv(path))
     cols = []
     for f in schema.fields:
         v = F.nullif(F.coalesce(F.col(f.name), F.lit("")), F.lit(null))
