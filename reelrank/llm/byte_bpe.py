@@ -1,9 +1,9 @@
-"""Byte-level BPE from a rank file, encoded and decoded by DataFrame functions alone.
+"""Byte-level BPE from a rank file: a fold of DataFrame functions merges the bytes of each word.
 
-A word starts as its bytes, and a fold merges the adjacent pair of lowest rank until none is
+A word starts as its bytes, and the fold merges the adjacent pair of lowest rank until none is
 left. The ranks are a literal hash table: an array in which each pair of ids has two possible
-places. Most words of a corpus are few, so the commonest are folded once and kept in a second
-literal table; a document's other words are folded where they stand.
+places. Most words of a corpus are few, so the commonest distinct words are folded once and
+looked up afterwards; the other words are folded where they stand.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import random
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
            r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 PLACES = 1 << 18
-KEPT_WORDS = 100_000
-SLOTS = 1 << 17
+KEPT_WORDS = 250_000
 SHARE_COUNTED = 0.1
-NO_RANK = 1 << 40
+NO_PIECE = 65_535
+NO_RANK = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,68 +77,98 @@ class ByteBpe:
         self.pieces = F.split(F.lit(",".join(by_id.get(i, b"").hex()
                                              for i in range(max(by_id) + 1))), ",")
 
-    def _merged(self, left: Column, right: Column) -> Column:
-        """The id that two ids make together, or null."""
-        pair = F.shiftleft(left, 16) + right
-        places = F.array(F.xxhash64(pair), F.shiftright(F.xxhash64(pair), 32))
-        entries = F.transform(places, lambda code: F.get(self.pairs, F.pmod(code, F.lit(PLACES))))
-        return F.get(F.filter(entries, lambda own: F.shiftright(own, 16) == pair),
-                     F.lit(0)).bitwiseAND(F.lit(65535))
+    def _ranked(self, pairs: Column) -> Column:
+        """An array of pairs (left id and right id in 16 bits each) as entries of the fold: the
+        rank of the piece that the pair makes, or ``NO_RANK``, above the left id."""
+        def entry(pair: Column) -> Column:
+            code = F.xxhash64(pair)
+            found = F.filter(F.transform(
+                F.array(code, F.shiftright(code, 32)),
+                lambda place: F.get(self.pairs, place.bitwiseAND(F.lit(PLACES - 1)).cast("int"))),
+                lambda own: F.shiftright(own, 16) == pair)
+            rank = F.coalesce(F.get(found, F.lit(0)).bitwiseAND(F.lit(65_535)), F.lit(NO_RANK))
+            return F.shiftleft(rank, 16) + F.shiftright(pair, 16)
+
+        return F.transform(pairs, entry)
 
     def fold(self, word: Column) -> Column:
         """The ids of one word: merge the pair of lowest rank, the first of equals, again and
-        again."""
-        octets = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1), lambda i: F.get(
-            self.bytes, F.conv(F.substring(F.hex(word), 2 * i + 1, F.lit(2)), 16, 10).cast("int")))
-
-        def step(ids: Column, _: Column) -> Column:
-            best = F.array_min(F.transform(ids, lambda own, i: F.coalesce(
-                F.shiftleft(self._merged(own, F.get(ids, i + 1)), 20) + i, F.lit(NO_RANK))))
-            return F.transform(F.array(best), lambda found: F.when(
-                found == NO_RANK, ids).otherwise(self._replaced(ids, found)))[0]
-
-        return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), octets, step)
-
-    @staticmethod
-    def _replaced(ids: Column, found: Column) -> Column:
-        at = found.bitwiseAND(F.lit((1 << 20) - 1)).cast("int")
-        return F.concat(F.slice(ids, F.lit(1), at), F.array(F.shiftright(found, 20)),
-                        F.slice(ids, at + 3, F.size(ids)))
-
-    def word_table(self, docs: DataFrame, size: int = KEPT_WORDS) -> Column:
-        """A literal hash table of the ids of the commonest words in a sample of ``docs``. It
-        saves work and never changes a result."""
+        again. A piece's rank is its id. Both ends are marked by an id that no piece has."""
+        def bound(value: Column, use) -> Column:
+            return F.transform(F.array(value), use)[0]
+
+        octets = bound(F.hex(word), lambda digits: F.transform(
+            F.array_repeat(F.lit(0), F.octet_length(word)), lambda _, i: F.get(
+                self.bytes, F.conv(F.substring(digits, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))))
+        end = F.array(F.lit(NO_PIECE).cast("long"))
+        start = bound(F.concat(end, octets, end), lambda ids: self._ranked(F.transform(
+            ids, lambda own, i: F.shiftleft(own, 16) + F.coalesce(F.get(ids, i + 1),
+                                                                  F.lit(NO_PIECE)))))
+
+        def merged(state: Column, least: Column) -> Column:
+            new = F.shiftright(least, 16)
+            return bound(F.array_position(state, least).cast("int"), lambda at: F.concat(
+                F.slice(state, F.lit(1), at - 2),
+                self._ranked(F.array(
+                    F.shiftleft(F.get(state, at - 2).bitwiseAND(F.lit(65_535)), 16) + new,
+                    F.shiftleft(new, 16) + F.get(state, at + 1).bitwiseAND(F.lit(65_535)))),
+                F.slice(state, at + 2, F.size(state))))
+
+        def step(state: Column, _: Column) -> Column:
+            return bound(F.array_min(state), lambda least: F.when(
+                least >= NO_RANK << 16, state).otherwise(merged(state, least)))
+
+        return F.aggregate(
+            F.array_repeat(F.lit(0), F.octet_length(word)), start, step,
+            lambda state: F.transform(F.slice(state, F.lit(2), F.size(state) - 2),
+                                      lambda own: own.bitwiseAND(F.lit(65_535))))
+
+    def common_words(self, docs: DataFrame, size: int = KEPT_WORDS) -> dict[str, str]:
+        """The ids, as text, of the ``size`` commonest words in a sample of ``docs``. They save
+        work and never change a result."""
+        tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
         words = (docs.select("text").sample(SHARE_COUNTED, seed=1)
                  .select(F.explode(words_of(F.col("text"))).alias("word"))
                  .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
-        rows = (words.select("word", F.array_join(self.fold(F.col("word")), " ").alias("ids"))
-                .select(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot"),
-                        F.concat(F.lit("\x01"), "word", F.lit("\x02"), "ids").alias("entry"))
-                .filter(~F.col("entry").rlike("\x01.*[\x01\x02\x03].*\x02")).collect())
-        table = [""] * SLOTS
-        for row in rows:
-            table[row.slot] += row.entry
-        return F.split(F.lit("\x03".join(table)), "\x03")
-
-    def encode(self, text: Column, table: Column) -> Column:
-        """The ids of a text as an array, with a table of :meth:`word_table`."""
-        def ids_of(word: Column) -> Column:
-            key = F.concat(F.lit("\x01"), word, F.lit("\x02"))
-            slot = F.get(table, F.pmod(F.xxhash64(word), F.lit(SLOTS)))
-            known = F.transform(F.array(slot), lambda own: F.when(
-                F.contains(own, key), F.substring_index(F.call_function(
-                    "substring_index", own, key, F.lit(-1)), "\x01", 1)))[0]
-            return F.coalesce(known, F.array_join(self.fold(word), " "))
-
-        joined = F.array_join(F.transform(words_of(text), ids_of), " ")
-        return F.when(F.length(text) > 0, F.split(joined, " ").cast("array<int>")).otherwise(
-            F.array().cast("array<int>"))
+        # Without a short name the column would be called after the whole literal table.
+        ids = F.array_join(self.fold(F.col("word")), " ").alias("ids")
+        return dict(words.select("word").repartition(tasks, "word").select("word", ids).collect())
+
+    def encode(self, text: Column, known: dict[str, str]) -> Column:
+        """The ids of a text as an array, given those of :meth:`common_words`."""
+        @F.arrow_udf("array<string>")
+        def looked_up(words: pa.Array) -> pa.Array:
+            flat, ends = words.flatten(), words.value_lengths().to_numpy().cumsum().tolist()
+            return pa.array([_with_known(flat[a:b].to_pylist(), known)
+                             for a, b in zip([0, *ends], ends, strict=False)],
+                            pa.list_(pa.string()))
+
+        ids = F.transform(looked_up(words_of(text)), lambda part: F.when(
+            F.startswith(part, F.lit("=")),
+            F.array_join(self.fold(F.substring(part, 2, 1 << 30)), " ")).otherwise(part))
+        return F.when(F.length(text) > 0, F.split(F.array_join(ids, " "), " ")
+                      .cast("array<int>")).otherwise(F.array().cast("array<int>"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids: its pieces one after the other."""
         return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), ""))
 
 
+def _with_known(words: list[str], known: dict[str, str]) -> list[str]:
+    """The words in order, each run of known ones as its ids and each other one after a "="."""
+    parts, run = [], []
+    for word in words:
+        ids = known.get(word)
+        if ids is not None:
+            run.append(ids)
+            continue
+        if run:
+            parts.append(" ".join(run))
+            run = []
+        parts.append("=" + word)
+    return [*parts, " ".join(run)] if run else parts
+
+
 def words_of(text: Column) -> Column:
     """The words that are encoded apart: all matches of the tokenizer's split pattern."""
     return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
@@ -148,7 +179,7 @@ def encoded(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFrame,
     ``path``, with the coder that decodes them. Null and empty texts have no ids; an empty table
     gives no rows. The time for a single word grows with the square of its length."""
     coder = ByteBpe(path)
-    table = coder.word_table(docs)
+    known = coder.common_words(docs)
     text = F.coalesce(docs["text"], F.lit(""))
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                       coder.encode(text, table).alias("ids")), coder
+                       coder.encode(text, known).alias("ids")), coder
