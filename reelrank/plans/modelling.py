@@ -42,9 +42,13 @@ def als_train_predict(spark: SparkSession, root: str) -> DataFrame:
     return models.als_predict(model, test).select("userid", "movieid", "rating", "prediction")
 
 
-def als_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+def als_cross_validation(spark: SparkSession, root: str, model_path: str | None = None,
+                         ranks=models.RANKS, regs=models.REG_PARAMS) -> DataFrame:
+    """Mean error of each setting. The best one, fitted anew, is saved to ``model_path`` (by
+    default a fresh folder under the checkpoint root), where ``ALSModel.load`` finds it."""
     train = _keyed(spark, root).where(F.col("side") == "train").persist()
-    _, table = models.als_tune(train)
+    tuned, table = models.als_tune(train, ranks, regs)
+    tuned.bestModel.save(model_path or work_dir(spark, "als_model"))
     train.unpersist()
     return table
 

@@ -60,12 +60,12 @@ def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def rating_batch_upsert(spark: SparkSession, root: str,
-                        cutoff: str = "2012-01-01 00:00:00") -> DataFrame:
+                        cutoff: str = "2012-01-01 00:00:00",
+                        path: str | None = None) -> DataFrame:
     """Build a current table from valid rows before ``cutoff``, merge the later valid rows into
-    it, and return the merged table (it equals the current ratings over all rows). The merge
-    counts of inserted and updated keys are logged."""
-    import logging
-
+    it, and return the merged table (it equals the current ratings over all rows). The table
+    goes to ``path`` (by default a fresh folder under the checkpoint root), with the inserted and
+    updated keys of each merge beside it (``LatestTable.merges``)."""
     from pyspark.sql import functions as F
 
     from reelrank.session import work_dir
@@ -73,10 +73,9 @@ def rating_batch_upsert(spark: SparkSession, root: str,
 
     valid = current.valid_ratings(read_table(spark, root, "ratings"))
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    table = LatestTable(spark, work_dir(spark, "current_ratings"), key=current.KEY)
+    table = LatestTable(spark, path or work_dir(spark, "current_ratings"), key=current.KEY)
     table.merge(valid.where(F.col("ts") < cut))
-    counts = table.merge(valid.where(F.col("ts") >= cut))
-    logging.getLogger(__name__).info("rating merge: %s", counts)
+    table.merge(valid.where(F.col("ts") >= cut))
     return table.read()
 
 

@@ -87,12 +87,18 @@ def avro_schema_json(name: str, schema: T.StructType) -> str:
     import json
 
     kinds = {T.LongType: "long", T.IntegerType: "int", T.DoubleType: "double",
-             T.FloatType: "float", T.StringType: "string", T.BooleanType: "boolean"}
+             T.FloatType: "float", T.StringType: "string", T.BooleanType: "boolean",
+             T.ShortType: "int", T.ByteType: "int", T.BinaryType: "bytes",
+             T.DateType: {"type": "int", "logicalType": "date"},
+             T.TimestampType: {"type": "long", "logicalType": "timestamp-micros"},
+             T.TimestampNTZType: {"type": "long", "logicalType": "local-timestamp-micros"}}
     fields = []
     for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            avro_type = {"type": "long", "logicalType": "local-timestamp-micros"}
+        if isinstance(f.dataType, T.DecimalType):
+            avro_type = {"type": "bytes", "logicalType": "decimal",
+                         "precision": f.dataType.precision, "scale": f.dataType.scale}
         else:
-            avro_type = kinds[type(f.dataType)]
+            text = isinstance(f.dataType, (T.CharType, T.VarcharType))
+            avro_type = "string" if text else kinds[type(f.dataType)]
         fields.append({"name": f.name, "type": ["null", avro_type], "default": None})
     return json.dumps({"type": "record", "name": name, "fields": fields})

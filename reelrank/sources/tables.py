@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources.changelog import EPOCH, Changelog
+from reelrank.sources.changelog import EPOCH, WRITER, Changelog, current_writer
 from reelrank.sources.files import list_names
 
+MERGES_SCHEMA = "batch bigint, inserted bigint, updated bigint"
+
 
 class LatestTable:
     def __init__(self, spark: SparkSession, path: str, key=("userid", "movieid"),
@@ -50,19 +52,17 @@ class LatestTable:
         return self.log.appender(reduce)
 
     def _next_batch(self) -> int:
-        numbers = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.log.log_path)
+        own = f"{self.log.log_path}/{WRITER}={current_writer(self.spark)}"
+        numbers = [int(n.split("=", 1)[1]) for n in list_names(self.spark, own)
                    if n.startswith(f"{EPOCH}=")]
-        snap = self.log.latest_snapshot()
-        if snap:
-            numbers.append(snap[0])
         return max(numbers) + 1 if numbers else 0
 
     def merge(self, batch: DataFrame) -> dict:
         """Merge ``batch``: new keys are inserted, keys whose batch row is greater are updated.
 
         The counts compare the batch's winners with the table as it was, for the batch's keys
-        only; the batch itself is written once, as the next batch of the changelog. Returns inserted, updated and the
-        batch number written.
+        only; the batch itself is written once, as the next batch of the changelog. Returns
+        inserted, updated and the batch number written, which :meth:`merges` lists later on.
         """
         new = self.winners(batch).persist()
         # Only the batch's keys are resolved against the table: the stored rows are first
@@ -78,4 +78,11 @@ class LatestTable:
         number = self._next_batch()
         self.log.appender()(new, number)
         new.unpersist()
-        return {"inserted": stats["inserted"], "updated": stats["updated"], "batch": number}
+        counts = {"inserted": stats["inserted"], "updated": stats["updated"], "batch": number}
+        (self.spark.createDataFrame([counts], MERGES_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/merges"))
+        return counts
+
+    def merges(self) -> DataFrame:
+        """One row per merge so far: batch, inserted and updated keys."""
+        return self.spark.read.schema(MERGES_SCHEMA).parquet(f"{self.path}/merges")

@@ -39,12 +39,19 @@ DAILY_TOTALS_SCHEMA = "day date, n_rows bigint, avg_rating double"
 
 
 def movie_stats_changelog(spark: SparkSession, out: str) -> Changelog:
-    return Changelog(spark, out, MOVIE_STATS_SCHEMA, latest_by_epoch_resolver(["movieid"]))
+    return Changelog(spark, out, MOVIE_STATS_SCHEMA, latest_by_epoch_resolver(["movieid"]),
+                     one_writer=True)
 
 
 def daily_totals_changelog(spark: SparkSession, out: str) -> Changelog:
     return Changelog(spark, f"{out}/totals", DAILY_TOTALS_SCHEMA,
-                     latest_by_epoch_resolver(["day"]))
+                     latest_by_epoch_resolver(["day"]), one_writer=True)
+
+
+def day_users_changelog(spark: SparkSession, out: str) -> Changelog:
+    """The (day, user) pairs of all batches; a pair that several batches hold counts once."""
+    return Changelog(spark, f"{out}/day_users", "day date, userid bigint",
+                     lambda rows: rows.select("day", "userid").distinct())
 
 
 def movie_stats_table(spark: SparkSession, out: str) -> DataFrame:
@@ -60,8 +67,9 @@ def start_daily_activity(spark: SparkSession, folder: str, out: str, checkpoint:
                          available_now: bool = True, processing_time: str | None = None):
     """Per day of rating time: running rows and mean rating, and the distinct (day, user) pairs.
 
-    Late rows update their own day whenever they arrive. Exact distinct users come from a
-    streaming de-duplication of (day, userid) written through the exactly-once file sink.
+    Late rows update their own day whenever they arrive. Each batch appends its
+    distinct (day, userid) pairs, and repeats between batches go when the pairs are read, so the
+    stream keeps no pairs in its state.
     Returns both queries.
     """
     stream = _with_day(rating_stream(spark, folder, pattern, max_files_per_trigger))
@@ -71,8 +79,9 @@ def start_daily_activity(spark: SparkSession, folder: str, out: str, checkpoint:
                   .foreachBatch(daily_totals_changelog(spark, out).appender())
                   .option("checkpointLocation", f"{checkpoint}/totals"),
                   available_now, processing_time).start()
-    pairs = stream.select("day", "userid").dropDuplicates(["day", "userid"])
-    q2 = _trigger(pairs.writeStream.format("parquet").option("path", f"{out}/day_users")
+    pairs = stream.select("day", "userid").where(F.col("userid").isNotNull())
+    q2 = _trigger(pairs.writeStream
+                  .foreachBatch(day_users_changelog(spark, out).appender(DataFrame.distinct))
                   .option("checkpointLocation", f"{checkpoint}/day_users"),
                   available_now, processing_time).start()
     return q1, q2
@@ -80,7 +89,7 @@ def start_daily_activity(spark: SparkSession, folder: str, out: str, checkpoint:
 
 def daily_activity_table(spark: SparkSession, out: str) -> DataFrame:
     totals = daily_totals_changelog(spark, out).read()
-    users = (spark.read.schema("day date, userid bigint").parquet(f"{out}/day_users")
+    users = (day_users_changelog(spark, out).read()
              .groupBy("day").agg(F.count(F.lit(1)).alias("n_users")))
     return totals.join(users, "day", "left").select(
         "day", "n_rows", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"),

@@ -115,6 +115,16 @@ def test_relational_import_partitions_lose_and_repeat_nothing(spark):
     assert os.path.isfile(folders["things"].replace("file:", "") + ".avsc")
 
 
+def test_relational_import_takes_times_dates_and_decimals(spark):
+    url = exports.embedded_database_url()
+    df = spark.sql("SELECT 1L AS k, timestamp'2001-02-03 04:05:06' AS t, date'2001-02-03' AS d, "
+                   "CAST(12.345 AS DECIMAL(9, 3)) AS n UNION ALL SELECT 2L, NULL, NULL, NULL")
+    jdbc.jdbc_write(df, url, "kinds")
+    folders = jdbc.jdbc_import_all(spark, url, work_dir(spark, "import"))
+    back = jdbc.read_imported(spark, folders["kinds"])
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_register_tables_twice_gives_same_catalog(spark):
     stored = work_dir(spark, "stored")
     tables = read_tables(spark, SF_SMALL)
@@ -173,6 +183,7 @@ def test_merge_inserts_updates_and_is_idempotent(spark):
     want = [(1, 1, 5.0, 2), (1, 2, 2.0, 5), (2, 1, 1.0, 1)]
     got = sorted((r.userid, r.movieid, r.rating, r.ts.day) for r in table.read().collect())
     assert got == want
+    assert sorted(tuple(r) for r in table.merges().collect()) == [(0, 2, 0), (1, 1, 1), (2, 0, 0)]
     table.compact()
     assert table.merge(_batch(spark, [(3, 3, 1.0, 1)]))["batch"] == 3
     got = sorted((r.userid, r.movieid, r.rating, r.ts.day) for r in table.read().collect())
@@ -207,6 +218,10 @@ def test_validated_load_publishes_all_or_nothing(spark):
     assert spark.table(f"{db}.ratings").dtypes[-1] == ("ts", "timestamp_ntz")
     assert {r.ts.hour for r in spark.table(f"{db}.ratings").limit(50).collect()} == {0}
 
+    again = loading.validated_load(spark, src, dst, db).collect()
+    assert all(r.published for r in again)
+    assert spark.table(f"{db}.ratings").count() == out["ratings"].rows
+
     dirty_src, dirty_dst = work_dir(spark, "dirty_csv"), work_dir(spark, "dirty_out")
     write(raw, dirty_src)
     db2 = f"v_{uuid.uuid4().hex[:6]}"

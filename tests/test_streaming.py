@@ -7,6 +7,7 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelrank.operators import current
 from reelrank.plans import streams
@@ -111,6 +112,32 @@ def test_changelog_reads_snapshot_plus_later_batches(spark):
     assert log.latest_snapshot()[0] == 1
 
 
+def test_new_checkpoint_after_compaction_loses_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{ODD}/ratings.parquet"
+    _chunks(folder, source, 4, 0, 2)
+    base = work_dir(spark, "fresh")
+    first = ingest.IngestPaths(f"{base}/t", f"{base}/q1", f"{base}/c1")
+    ingest.run_rating_ingest(spark, folder, first, max_files_per_trigger=1)
+    ingest.compact_current(spark, first.target)
+    _chunks(folder, source, 4, 2, 4)
+    second = ingest.IngestPaths(f"{base}/t", f"{base}/q2", f"{base}/c2")
+    ingest.run_rating_ingest(spark, folder, second)
+    want = normalized(current.current_ratings(read_table(spark, ODD, "ratings")).collect())
+    assert normalized(ingest.current_table(spark, first.target).collect()) == want
+    ingest.compact_current(spark, first.target)
+    assert normalized(ingest.current_table(spark, first.target).collect()) == want
+
+
+def test_running_totals_refuse_a_new_checkpoint(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _chunks(folder, f"{ODD}/ratings.parquet", 4, 0, 2)
+    base = work_dir(spark, "totals")
+    aggregates.start_movie_stats(spark, folder, f"{base}/o", f"{base}/c1").awaitTermination()
+    with pytest.raises(Exception, match="another checkpoint"):
+        aggregates.start_movie_stats(spark, folder, f"{base}/o", f"{base}/c2").awaitTermination()
+
+
 def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     import pyarrow as pa
