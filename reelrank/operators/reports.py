@@ -11,7 +11,7 @@ exactly as the row-level pairing would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import strict_time
@@ -199,6 +199,38 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
                  F.avg("rating").alias("avg_rating")))
 
 
+def genre_yearly_activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genres string and calendar year of a valid rating time: the ratings, distinct raters
+    and mean rating over all pairs of a rating and a listing of its movie.
+
+    Pairs are reduced to one row per user before users are counted, so a popular genres string is
+    combined in the tasks that read it.
+    """
+    listed = (movies.where(F.col("movieid").isNotNull()).groupBy("movieid", "genres")
+              .agg(F.count(F.lit(1)).alias("listings")))
+    rated = (ratings.select("movieid", "userid", "rating", F.year(strict_time("ts")).alias("year"))
+             .where(F.col("rating").isNotNull() & F.col("year").isNotNull()))
+    per_user = (join_items(rated, listed).groupBy("genres", "year", "userid")
+                .agg(F.sum("listings").alias("n"),
+                     F.sum(F.col("rating") * F.col("listings")).alias("total")))
+    return (per_user.groupBy("genres", "year")
+            .agg(F.sum("n").alias("n_ratings"), F.count("userid").alias("n_users"),
+                 _mean("total", "n").alias("avg_rating")))
+
+
+def popular_per_genres(ratings: DataFrame, movies: DataFrame, min_count: int = 100,
+                       n: int = 10) -> DataFrame:
+    """Per genres string, the ``n`` best mean ratings among its movies with at least
+    ``min_count`` ratings, ranked from 1; equal means go by movieid."""
+    totals = (rating_totals_per_movie(ratings).where(F.col("rating_n") >= min_count)
+              .select("movieid", (F.col("rating_sum") / F.col("rating_n")).alias("avg_rating"),
+                      F.col("rating_n").alias("rating_count")))
+    best = Window.partitionBy("genres").orderBy(F.desc("avg_rating"), "movieid")
+    return (totals.join(movies.select("movieid", "genres").distinct(), "movieid")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("genres", "rank", "movieid", "avg_rating", "rating_count"))
+
+
 def tag_text_counts(tags: DataFrame) -> DataFrame:
     """Tag applications per folded tag text (case, spacing and Unicode form folded).
 

@@ -80,3 +80,22 @@ def rating_batch_upsert(spark: SparkSession, root: str,
 
 
 RATING_BATCH_UPSERT_SQL = CURRENT_RATINGS_SQL
+
+
+def popular_movies_for_new_users(spark: SparkSession, root: str, min_count: int = 100,
+                                 n: int = 10) -> DataFrame:
+    """The best-rated movies of each genres string, for users whom no model knows yet."""
+    from reelrank.operators.reports import popular_per_genres
+
+    return popular_per_genres(current_ratings(spark, root), read_table(spark, root, "movies"),
+                              min_count, n)
+
+
+POPULAR_MOVIES_FOR_NEW_USERS_SQL = f"""
+WITH rated AS (SELECT movieid, avg(rating) AS avg_rating, count(*) AS rating_count
+               FROM ({CURRENT_RATINGS_SQL}) c GROUP BY movieid HAVING count(*) >= 100)
+SELECT genres, CAST(rank AS INTEGER) AS rank, movieid, avg_rating, rating_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY genres ORDER BY avg_rating DESC, movieid) AS rank
+  FROM rated JOIN (SELECT DISTINCT movieid, genres FROM movies) m USING (movieid)) r
+WHERE rank <= 10
+"""

@@ -205,6 +205,21 @@ GROUP BY 1, 2
 """
 
 
+def genre_yearly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """How interest in each genres string changes from year to year."""
+    return reports.genre_yearly_activity(read_table(spark, root, "ratings"),
+                                         read_table(spark, root, "movies"))
+
+
+GENRE_YEARLY_ACTIVITY_SQL = f"""
+SELECT genres, CAST(year({STRICT_TS_SQL.format(c='ts')}) AS INTEGER) AS year,
+       count(*) AS n_ratings, count(DISTINCT userid) AS n_users, avg(rating) AS avg_rating
+FROM ratings JOIN movies USING (movieid)
+WHERE rating IS NOT NULL AND ({STRICT_TS_SQL.format(c='ts')}) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def tag_text_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tag applications per tag text folded for case, spacing and Unicode form."""
     return reports.tag_text_counts(read_table(spark, root, "tags"))

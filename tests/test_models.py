@@ -223,3 +223,17 @@ def test_pipeline_metrics_equal_sql_over_the_written_predictions(spark):
     for got, want in ((report.rmse, rmse), (report.map_reference, map_ref),
                       (report.map_standard, map_std), (report.ndcg_at_3, ndcg)):
         assert abs(got - want) < 1e-6
+
+
+def test_cross_validation_keeps_the_refit_model(spark):
+    from pyspark.ml.recommendation import ALSModel
+
+    from reelrank.session import work_dir
+
+    path = work_dir(spark, "model")
+    table = modelling.als_cross_validation(spark, SF_SMALL, path, ranks=(2, 3), regs=(0.1,))
+    best = table.where("is_best").first()
+    model = ALSModel.load(path)
+    assert model.rank == best["rank"]
+    pairs = read_table(spark, SF_SMALL, "ratings").where("movieid IS NOT NULL").limit(50)
+    assert models.als_predict(model, pairs.select("userid", "movieid")).count() > 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from reelrank.operators import describe, reports
+from reelrank.plans import ratings
 from reelrank.plans import reports as jobs
 from tests.conftest import ODD, SF_MID, SF_SMALL, assert_matches_sql
 
@@ -23,6 +24,8 @@ CASES = [
     (jobs.genome_top_tags_per_movie, jobs.GENOME_TOP_TAGS_PER_MOVIE_SQL, False),
     (jobs.user_activity, jobs.USER_ACTIVITY_SQL, False),
     (jobs.movie_rating_trend, jobs.MOVIE_RATING_TREND_SQL, False),
+    (jobs.genre_yearly_activity, jobs.GENRE_YEARLY_ACTIVITY_SQL, False),
+    (ratings.popular_movies_for_new_users, ratings.POPULAR_MOVIES_FOR_NEW_USERS_SQL, False),
     (jobs.tag_text_counts, jobs.TAG_TEXT_COUNTS_SQL, False),
 ]
 
