@@ -19,6 +19,7 @@ from reelrank.llm.surrogates import with_surrogates
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokens import WORD_TOKENIZER, tokenizer_file
 from reelrank.llm.toxicity import fit_toxicity, score_toxicity
+from reelrank.llm.url_filter import Rule, judge_urls
 from reelrank.session import work_dir
 from reelrank.tables import table_path
 
@@ -106,3 +107,19 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+URL_RULES = (
+    Rule("org", "/", allows=True),
+    Rule("example.org", "/es/", allows=False),
+    Rule("example.org", "/en/1", allows=False),
+    Rule("com", "/fr/", allows=True),
+    Rule("com", "/de/", allows=False),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block the URL of every page by rules, or else by character models."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict",
+                                               "score")
