@@ -37,11 +37,10 @@ def _positions(p: float, n: int) -> tuple[int, int]:
 
 
 def _value_counts(df: DataFrame, columns) -> DataFrame:
-    """(c, v, n): each column's distinct non-null values and how often they occur."""
-    parts = [df.select(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
-             .where(F.col("v").isNotNull()) for c in columns]
-    return reduce(DataFrame.unionByName, parts).groupBy("c", "v").agg(
-        F.count(F.lit(1)).alias("n"))
+    """(c, v, n): each column's distinct non-null values and how often they occur, in one scan."""
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    return (values.unpivot([], list(columns), "c", "v").where(F.col("v").isNotNull())
+            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _spans(counts: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
@@ -77,11 +76,20 @@ def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=
     ``counts_by_column`` gives each column's number of non-null values. Nulls are skipped;
     NaN sorts above every number. A column without values gets ``None`` for every p.
     """
+    counts = _value_counts(df, counts_by_column).persist()
+    found = _quantiles(counts, counts_by_column, probs, ranges, small_distinct)
+    counts.unpersist()
+    return found
+
+
+def _quantiles(counts: DataFrame, counts_by_column: dict[str, int], probs=QUARTILES,
+               ranges: int = 256, small_distinct: int | None = None
+               ) -> dict[str, dict[float, float | None]]:
+    """The percentiles of ``exact_quantiles_many`` from the value counts of all columns."""
     out = {c: {p: None for p in probs} for c in counts_by_column}
     live = [c for c, n in counts_by_column.items() if n]
     if not live:
         return out
-    counts = _value_counts(df, live).persist()
     distinct = dict(counts.groupBy("c").agg(F.count(F.lit(1)).alias("d")).collect())
     limit = SMALL_DISTINCT if small_distinct is None else small_distinct
     small = [c for c in live if distinct.get(c, 0) <= limit]
@@ -92,7 +100,6 @@ def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=
             out[r.c] = dict(zip(probs, r.q))
     live = [c for c in live if c not in small]
     if not live:
-        counts.unpersist()
         return out
     # About a million distinct values per range at most, whatever the column's size.
     ranges = max(ranges, min(MAX_RANGES, max(distinct[c] for c in live) // RANGE_VALUES + 1))
@@ -109,7 +116,6 @@ def exact_quantiles_many(df: DataFrame, counts_by_column: dict[str, int], probs=
             term = (F.col("c") == c) & (F.col("start") <= k) & (F.col("end") > k)
             cond = term if cond is None else cond | term
     covering = spans.where(cond).collect()
-    counts.unpersist()
 
     def at(c: str, k: int) -> float:
         for r in covering:
@@ -142,17 +148,19 @@ def describe_numeric(df: DataFrame, columns=None, name_col: str = "column_name")
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], schema)
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__sd"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    base = df.agg(*aggs).first()
-    q = exact_quantiles_many(df, {c: base[f"{c}__n"] for c in columns})
-    rows = []
-    for c in columns:
-        n = base[f"{c}__n"]
-        rows.append((c, n, base[f"{c}__mean"], base[f"{c}__sd"] if n >= 2 else None,
-                     base[f"{c}__min"], q[c][0.25], q[c][0.5], q[c][0.75], base[f"{c}__max"]))
+    # The table is read once; everything else comes from its distinct values and their counts.
+    counts = _value_counts(df, columns).persist()
+    base = {r.c: r for r in counts.groupBy("c").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("v").alias("min"), F.max("v").alias("max")).collect()}
+    spread = {}
+    if base:
+        mean = F.coalesce(*[F.when(F.col("c") == c, F.lit(r.mean)) for c, r in base.items()])
+        squares = F.sum(F.col("n") * F.pow(F.col("v") - mean, 2))
+        spread = dict(counts.groupBy("c").agg(F.when(F.sum("n") > 1, F.sqrt(
+            squares / F.greatest(F.sum("n") - 1, F.lit(1))))).collect())
+    q = _quantiles(counts, {c: base[c].n if c in base else 0 for c in columns})
+    counts.unpersist()
+    rows = [(c, base[c].n, base[c].mean, spread[c], base[c].min, *q[c].values(), base[c].max)
+            if c in base else (c, 0, *[None] * 7) for c in columns]
     return spark.createDataFrame(rows, schema)

@@ -12,7 +12,9 @@ user without predictions scores 0, and predictions of users absent from the trut
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,6 +73,45 @@ def precision_recall_at_rank(predictions: DataFrame, truth: DataFrame, by: str =
                     .alias("recall")))
 
 
+def _meet(predictions: DataFrame, truth: DataFrame, by: str, keys: list[str], item: str,
+          rating: str = "rating") -> DataFrame:
+    """One row per pair of either input with its score and true rating, all of a user's in one
+    partition."""
+    none = F.lit(None).cast("double")
+    scored = predictions.select(*keys, item, F.col(by).alias("_score"), F.lit(True).alias("_scored"),
+                                none.alias("_true"), F.lit(False).alias("_known"))
+    known = truth.select(*keys, item, none, F.lit(False), F.col(rating), F.lit(True))
+    return (scored.union(known).repartition(*keys).groupBy(*keys, item)
+            .agg(*[F.max(c).alias(c) for c in ("_score", "_scored", "_true", "_known")]))
+
+
+def _per_user(pairs: DataFrame, keys: list[str], item: str, k: int) -> DataFrame:
+    """All sums that the list metrics need, in one pass over ``pairs`` by user: truth_n, p_sum (the
+    precision at each hit), dcg, idcg, n_rows and squares (of the errors, where both are known)."""
+    both = F.col("_scored") & F.col("_known")
+
+    def place(*order) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+    by_score = Window.partitionBy(*keys).orderBy(F.desc("_scored"), F.desc("_score"), item)
+    ranked = (pairs.withColumn("_both", both)
+              .withColumn("_rank", F.row_number().over(by_score))
+              .withColumn("_hits", F.count_if("_both").over(
+                  by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              # A hit's number among the hits is its place once the other predictions are gone.
+              .withColumn("_i", F.when(F.col("_both"), F.col("_hits")))
+              .withColumn("_j", place(F.desc("_both"), F.desc("_true"), item)))
+    gain = F.when(F.col("_both"), F.pow(F.lit(2.0), F.col("_true")) - 1.0)
+    error = F.col("_true").cast("double") - F.col("_score").cast("double")
+    return ranked.groupBy(*keys).agg(
+        F.count_if("_known").alias("truth_n"), F.count_if("_both").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("_both"), F.col("_hits") / F.col("_rank"))), F.lit(0.0))
+        .alias("p_sum"),
+        *[F.coalesce(F.sum(F.when(F.col(i) <= k, gain / F.log2(F.col(i) + 1))), F.lit(0.0))
+          .alias(name) for i, name in (("_i", "dcg"), ("_j", "idcg"))],
+        F.sum(F.when(F.col("_both"), error * error)).alias("squares"))
+
+
 def average_precision(predictions: DataFrame, truth: DataFrame, by: str = "prediction",
                       users=("userid",), item: str = "movieid") -> DataFrame:
     """AP per truth user in two forms.
@@ -80,18 +121,10 @@ def average_precision(predictions: DataFrame, truth: DataFrame, by: str = "predi
     (the doubly divided form some pipelines report).
     """
     keys = _keys(users)
-    ranked = rank_per_user(join_truth(predictions, truth, keys, item), by, keys, item)
-    w = (Window.partitionBy(*keys).orderBy("rank")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hit_rank = (ranked.withColumn("hits", F.sum(F.col("hit").cast("bigint")).over(w))
-                .where(F.col("hit"))
-                .withColumn("precision", F.col("hits") / F.col("rank")))
-    sums = hit_rank.groupBy(*keys).agg(F.sum("precision").alias("p_sum"))
-    return (truth_sizes(truth, keys).join(sums, keys, "left")
-            .select(*keys,
-                    (F.coalesce("p_sum", F.lit(0.0)) / (F.col("truth_n") * F.col("truth_n")))
-                    .alias("ap_reference"),
-                    (F.coalesce("p_sum", F.lit(0.0)) / F.col("truth_n")).alias("ap_standard")))
+    found = _per_user(_meet(predictions, truth, by, keys, item), keys, item, 0)
+    return found.where("truth_n > 0").select(
+        *keys, (F.col("p_sum") / (F.col("truth_n") * F.col("truth_n"))).alias("ap_reference"),
+        (F.col("p_sum") / F.col("truth_n")).alias("ap_standard"))
 
 
 def mean_average_precision(predictions: DataFrame, truth: DataFrame, by: str = "prediction",
@@ -103,8 +136,32 @@ def mean_average_precision(predictions: DataFrame, truth: DataFrame, by: str = "
                                   F.count(F.lit(1)).alias("n_users"))
 
 
-def _exp_gain(r):
-    return F.pow(F.lit(2.0), r) - F.lit(1.0)
+def list_quality(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """How well recommended ``lists`` (userid, rank, movieid) meet ``relevant`` (userid, movieid).
+
+    One row per user with relevant movies: recommended (movieids, best first), relevant and hits
+    (how many), and average_precision, the sum of precision at each hit over ``relevant``. A user
+    without a list has an empty one. Both inputs meet in one shuffle by user.
+    """
+    rows = (lists.select("userid", "movieid", "rank", F.lit(False).alias("liked"))
+            .unionByName(relevant.select("userid", "movieid", F.lit(None).cast("int").alias("rank"),
+                                         F.lit(True).alias("liked")))
+            .repartition("userid").groupBy("userid", "movieid")
+            .agg(F.max("rank").alias("rank"), F.max("liked").alias("liked")))
+    hit = F.col("liked") & F.col("rank").isNotNull()
+    order = (Window.partitionBy("userid").orderBy(F.asc_nulls_last("rank"), "movieid")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    places = F.sort_array(F.collect_list(F.when(F.col("rank").isNotNull(),
+                                                F.struct("rank", "movieid"))))
+    precision = F.sum(F.when(F.col("hit"), F.col("hits") / F.col("rank")))
+    return (rows.withColumn("hit", hit).withColumn("hits", F.count_if("hit").over(order))
+            .groupBy("userid").agg(
+                places["movieid"].alias("recommended"), F.count_if("liked").alias("relevant"),
+                F.count_if("hit").alias("hits"), precision.alias("precision"))
+            .where(F.col("relevant") > 0)
+            .select("userid", "recommended", "relevant", "hits",
+                    (F.coalesce("precision", F.lit(0.0)) / F.col("relevant"))
+                    .alias("average_precision")))
 
 
 def ndcg(predictions: DataFrame, truth: DataFrame, k: int = 3, by: str = "prediction",
@@ -116,22 +173,12 @@ def ndcg(predictions: DataFrame, truth: DataFrame, k: int = 3, by: str = "predic
     those rows ordered by ``r``. ``ndcg`` is their ratio when ``idcg > 0``, else 0.
     """
     keys = _keys(users)
-    t = truth.select(*keys, item, F.col(rating).alias("_r"))
-    pairs = predictions.select(*keys, item, by).join(t, keys + [item], "inner")
-    by_score = Window.partitionBy(*keys).orderBy(F.desc(by), F.asc(item))
-    by_truth = Window.partitionBy(*keys).orderBy(F.desc("_r"), F.asc(item))
-    ranked = (pairs.withColumn("_i", F.row_number().over(by_score))
-              .withColumn("_j", F.row_number().over(by_truth)))
-    gain = _exp_gain(F.col("_r"))
-    per_user = ranked.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_i") <= k, gain / F.log2(F.col("_i") + 1))).alias("_dcg"),
-        F.sum(F.when(F.col("_j") <= k, gain / F.log2(F.col("_j") + 1))).alias("_idcg"))
-    users_t = truth.select(*keys).distinct()
-    out = users_t.join(per_user, keys, "left").select(
-        *keys, F.coalesce("_dcg", F.lit(0.0)).alias("dcg"),
-        F.coalesce("_idcg", F.lit(0.0)).alias("idcg"))
-    return out.withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg"))
-                          .otherwise(F.lit(0.0)))
+    found = _per_user(_meet(predictions, truth, by, keys, item, rating), keys, item, k)
+    return found.where("truth_n > 0").select(*keys, "dcg", "idcg", _ratio().alias("ndcg"))
+
+
+def _ratio() -> Column:
+    return F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")).otherwise(F.lit(0.0))
 
 
 def mean_ndcg(predictions: DataFrame, truth: DataFrame, k: int = 3, by: str = "prediction",
@@ -194,26 +241,17 @@ def compare_models(named_predictions: dict[str, DataFrame], k: int = 3,
                    model_col: str = "model") -> DataFrame:
     """One row per model: scored pairs, RMSE, reference-form mAP and NDCG at ``k``.
 
-    Each model's truth is its own scored pairs with their ratings. All models are scored
-    together, grouped by the model name; the combined pairs are checkpointed once to the shared
-    checkpoint folder so the three metrics read them instead of recomputing their inputs.
+    Each model's truth is its own scored pairs with their ratings. The pairs of all models are
+    shuffled once, by model and user, and every metric comes from that pass.
     """
-    from reelrank.session import ensure_checkpoint_dir
-
     parts = [df.select(F.lit(name).alias(model_col), "userid", "movieid",
-                       F.col("rating").cast("double").alias("rating"),
-                       F.col("prediction").cast("double").alias("prediction"))
+                       F.col("prediction").cast("double").alias("_score"),
+                       F.col("rating").cast("double").alias("_true"))
              for name, df in named_predictions.items()]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    ensure_checkpoint_dir(allp.sparkSession)
-    allp = allp.checkpoint(eager=True)
-    users = (model_col, "userid")
-    err = rmse(allp, group=(model_col,))
-    maps = mean_average_precision(allp, allp, users=users, group=(model_col,)) \
-        .select(model_col, "map_reference")
-    nd = mean_ndcg(allp, allp, k, users=users, group=(model_col,)) \
-        .select(model_col, F.col("ndcg_at_k").alias(f"ndcg_at_{k}"))
-    return (err.join(maps, model_col, "left").join(nd, model_col, "left")
-            .select(model_col, "n_rows", "rmse", "map_reference", f"ndcg_at_{k}"))
+    pairs = reduce(DataFrame.unionByName, parts).select(
+        "*", F.lit(True).alias("_scored"), F.lit(True).alias("_known"))
+    found = _per_user(pairs, [model_col, "userid"], "movieid", k)
+    return found.groupBy(model_col).agg(
+        F.sum("n_rows").alias("n_rows"), F.sqrt(F.sum("squares") / F.sum("n_rows")).alias("rmse"),
+        F.avg(F.col("p_sum") / (F.col("truth_n") * F.col("truth_n"))).alias("map_reference"),
+        F.avg(_ratio()).alias(f"ndcg_at_{k}"))

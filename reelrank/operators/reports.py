@@ -56,8 +56,8 @@ def order_desc(df: DataFrame, by: str, tiebreak=(), n: int | None = None) -> Dat
 
 def genre_counts(movies: DataFrame) -> DataFrame:
     """Report 1: movies per genres string (opaque, never split), most first."""
-    return (movies.groupBy("genres").agg(F.count(F.lit(1)).alias("genre_count"))
-            .orderBy(F.desc("genre_count"), F.asc("genres")))
+    counts = movies.groupBy("genres").agg(F.count(F.lit(1)).alias("genre_count"))
+    return order_desc(counts, "genre_count", ["genres"])
 
 
 def _per_movie_title(ratings: DataFrame, movies: DataFrame,
@@ -76,37 +76,33 @@ def item_avg_rating(ratings: DataFrame, movies: DataFrame,
     ``totals`` may pass precomputed ``rating_totals_per_movie`` so several reports share one
     pass over the ratings.
     """
-    return (_per_movie_title(ratings, movies, totals).select("movieid", "title", "avg_rating")
-            .orderBy(F.desc_nulls_last("avg_rating"), F.asc("movieid"),
-                     F.asc_nulls_last("title")))
+    means = _per_movie_title(ratings, movies, totals).select("movieid", "title", "avg_rating")
+    return order_desc(means, "avg_rating", ["movieid", "title"])
 
 
 def item_rating_count(ratings: DataFrame, movies: DataFrame,
                       totals: DataFrame | None = None) -> DataFrame:
     """Report 3: non-null ratings per (movieid, title), most first."""
-    return (_per_movie_title(ratings, movies, totals).select("movieid", "title", "rating_count")
-            .orderBy(F.desc("rating_count"), F.asc("movieid"), F.asc_nulls_last("title")))
+    counts = _per_movie_title(ratings, movies, totals).select("movieid", "title", "rating_count")
+    return order_desc(counts, "rating_count", ["movieid", "title"])
 
 
 def genre_avg_rating(ratings: DataFrame, movies: DataFrame,
                      totals: DataFrame | None = None) -> DataFrame:
     """Report 4: mean over all paired ratings per genres string (not a mean of movie means)."""
     totals = rating_totals_per_movie(ratings) if totals is None else totals
-    return (totals.join(movies.select("movieid", "genres"), "movieid", "inner")
-            .groupBy("genres")
-            .agg(_mean("rating_sum", "rating_n").alias("avg_rating"))
-            .orderBy(F.desc_nulls_last("avg_rating"), F.asc("genres")))
+    means = (totals.join(movies.select("movieid", "genres"), "movieid", "inner")
+             .groupBy("genres").agg(_mean("rating_sum", "rating_n").alias("avg_rating")))
+    return order_desc(means, "avg_rating", ["genres"])
 
 
 def top_rated_items(ratings: DataFrame, movies: DataFrame, min_count: int = 100,
                     n: int = 10, totals: DataFrame | None = None) -> DataFrame:
     """Report 5: the best ``n`` means among movies with at least ``min_count`` ratings."""
-    return (_per_movie_title(ratings, movies, totals)
-            .where(F.col("rating_count") >= min_count)
-            .select("movieid", "title", "avg_rating", "rating_count")
-            .orderBy(F.desc_nulls_last("avg_rating"), F.asc("movieid"),
-                     F.asc_nulls_last("title"))
-            .limit(n))
+    means = (_per_movie_title(ratings, movies, totals)
+             .where(F.col("rating_count") >= min_count)
+             .select("movieid", "title", "avg_rating", "rating_count"))
+    return order_desc(means, "avg_rating", ["movieid", "title"], n)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

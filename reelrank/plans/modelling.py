@@ -3,13 +3,17 @@ evaluation pipelines."""
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators import current, features, models, ranking, sampling
+from reelrank.functions import strict_time
+from reelrank.operators import (baseline, current, features, models, ranking, sampling,
+                                similarity)
 from reelrank.operators.joins import join_reference
 from reelrank.operators.reports import one_row
-from reelrank.session import work_dir
+from reelrank.plans.ratings import CURRENT_RATINGS_SQL, KEY_BUCKET_SQL
+from reelrank.session import ensure_checkpoint_dir, work_dir
 from reelrank.sources import delimited
 from reelrank.tables import read_table
 
@@ -30,9 +34,15 @@ def genre_features(spark: SparkSession, root: str) -> DataFrame:
     return out.select("movieid", "genres", "genre_index", "genre_vec")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Computed once and kept in the checkpoint folder, for jobs that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _keyed(spark, root):
     cur = current.current_ratings(read_table(spark, root, "ratings"))
-    return sampling.keyed_split(cur, 0.3, 42)
+    return _kept(sampling.keyed_split(cur, 0.3, 42))
 
 
 def als_train_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -46,13 +56,104 @@ def als_cross_validation(spark: SparkSession, root: str, model_path: str | None
                          ranks=models.RANKS, regs=models.REG_PARAMS) -> DataFrame:
     """Mean error of each setting. The best one, fitted anew, is saved to ``model_path`` (by
     default a fresh folder under the checkpoint root), where ``ALSModel.load`` finds it."""
-    train = _keyed(spark, root).where(F.col("side") == "train").persist()
+    train = _keyed(spark, root).where(F.col("side") == "train")
+    return _tune_and_save(train, model_path or work_dir(spark, "als_model"), ranks, regs)
+
+
+def _tune_and_save(train: DataFrame, path: str, ranks=models.RANKS,
+                   regs=models.REG_PARAMS) -> DataFrame:
     tuned, table = models.als_tune(train, ranks, regs)
-    tuned.bestModel.save(model_path or work_dir(spark, "als_model"))
-    train.unpersist()
+    tuned.bestModel.save(path)
     return table
 
 
+def saved_model_scores(pairs: DataFrame, model_path: str) -> DataFrame:
+    """Score rating pairs by the factorisation model in ``model_path``. Nothing is fitted and no
+    training data is read; pairs with a user or movie that the model has not seen are dropped."""
+    return models.als_predict(ALSModel.load(model_path), pairs)
+
+
+def score_with_saved_model(spark: SparkSession, root: str, model_path: str | None = None,
+                           ranks=models.RANKS, regs=models.REG_PARAMS) -> DataFrame:
+    """Tune the factorisation on the training side, save the best model to ``model_path`` (by
+    default a fresh folder under the checkpoint root), and score the test side from the files."""
+    path = model_path or work_dir(spark, "als_model")
+    split = _keyed(spark, root)
+    _tune_and_save(split.where(F.col("side") == "train"), path, ranks, regs)
+    test = split.where(F.col("side") == "test").select("userid", "movieid", "rating")
+    return saved_model_scores(test, path).select("userid", "movieid", "rating", "prediction")
+
+
+def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every test rating from movie and user averages alone."""
+    split = _keyed(spark, root)
+    return baseline.baseline_predictions(split.where(F.col("side") == "train"),
+                                         split.where(F.col("side") == "test"))
+
+
+BASELINE_PREDICTIONS_SQL = f"""
+WITH split AS (SELECT *, {KEY_BUCKET_SQL} < 30 AS test FROM ({CURRENT_RATINGS_SQL}) c),
+     train AS (SELECT * FROM split WHERE NOT test),
+     mean AS (SELECT avg(rating) AS m FROM train),
+     movie AS (SELECT movieid, avg(rating - m) AS o FROM train, mean GROUP BY movieid),
+     person AS (SELECT userid, avg(rating - m - o) AS o
+                FROM train JOIN movie USING (movieid), mean GROUP BY userid)
+SELECT s.userid, s.movieid, s.rating,
+       m + coalesce(movie.o, 0) + coalesce(person.o, 0) AS prediction
+FROM (SELECT * FROM split WHERE test) s CROSS JOIN mean
+LEFT JOIN movie ON movie.movieid = s.movieid LEFT JOIN person ON person.userid = s.userid
+"""
+
+
+def similar_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each listed movie, the ten most similar ones by the ratings of shared users."""
+    listed = read_table(spark, root, "movies").select("movieid").distinct()
+    cur = current.current_ratings(read_table(spark, root, "ratings"))
+    return similarity.similar_items(_kept(join_reference(cur, listed)), k)
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS (SELECT * FROM ({CURRENT_RATINGS_SQL}) c
+           WHERE movieid IN (SELECT movieid FROM movies WHERE movieid IS NOT NULL)),
+     lengths AS (SELECT movieid, sqrt(sum(rating * rating)) AS length FROM r GROUP BY movieid
+                 HAVING sum(rating * rating) > 0),
+     pairs AS (SELECT a.movieid, b.movieid AS similar_movieid, count(*) AS common_users,
+                      sum(a.rating * b.rating) AS product
+               FROM r a JOIN r b ON a.userid = b.userid AND a.movieid <> b.movieid GROUP BY 1, 2),
+     scored AS (SELECT p.movieid, similar_movieid, common_users,
+                       round(product / (x.length * y.length), 6) AS similarity
+                FROM pairs p JOIN lengths x ON p.movieid = x.movieid
+                JOIN lengths y ON p.similar_movieid = y.movieid),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY movieid
+                                             ORDER BY similarity DESC, similar_movieid) AS rank
+                FROM scored)
+SELECT movieid, CAST(rank AS INTEGER) AS rank, similar_movieid, similarity, common_users
+FROM ranked WHERE rank <= 10
+"""
+
+
+def recommendation_backtest(spark: SparkSession, root: str,
+                            cutoff: str = "2012-01-01 00:00:00", n: int = 10) -> DataFrame:
+    """Recommend from the ratings before ``cutoff`` and compare with what users liked afterwards.
+
+    The model and the lists see earlier ratings alone. One row per user with earlier ratings and
+    a relevant movie: listed, rated 4 or more by now, and not rated before.
+    """
+    ratings = read_table(spark, root, "ratings")
+    listed = read_table(spark, root, "movies").select("movieid").distinct()
+    earlier = strict_time("ts") < F.lit(cutoff).cast("timestamp_ntz")
+    history = _kept(current.current_ratings(ratings.where(earlier)))
+    liked = current.current_ratings(ratings).where(F.col("rating") >= 4)
+    relevant = _kept(join_reference(liked, listed)
+                     .join(history, ["userid", "movieid"], "left_anti")
+                     .join(history.select("userid"), "userid", "left_semi")
+                     .select("userid", "movieid", "rating"))
+    lists = models.recommend_unrated(models.als_fit(history), history, listed, n, relevant)
+    return ranking.list_quality(lists, relevant)
+
+
+
+
 def als_factors(spark: SparkSession, root: str) -> DataFrame:
     cur = current.current_ratings(read_table(spark, root, "ratings"))
     return models.factors(models.als_fit(cur))
@@ -74,12 +175,8 @@ def genre_forest_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_top_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    cur = current.current_ratings(read_table(spark, root, "ratings")).persist()
-    model = models.als_fit(cur)
-    listed = read_table(spark, root, "movies").select("movieid")
-    recs = models.recommend_unrated(model, cur, listed, k)
-    cur.unpersist()
-    return recs
+    cur = _kept(current.current_ratings(read_table(spark, root, "ratings")))
+    return models.recommend_unrated(models.als_fit(cur), cur, read_table(spark, root, "movies"), k)
 
 
 def ranking_report(scored: DataFrame, k: int = 3) -> DataFrame:
@@ -90,12 +187,11 @@ def ranking_report(scored: DataFrame, k: int = 3) -> DataFrame:
     """
     preds = scored.select("userid", "movieid", "rating",
                           F.col("prediction").cast("double").alias("prediction"))
-    truth4 = preds.where(F.col("rating") >= 4)
-    err = ranking.rmse(preds).select(F.col("n_rows").alias("test_rows"), "rmse")
-    self_map = ranking.mean_average_precision(preds, preds).select("map_reference")
-    std_map = ranking.mean_average_precision(preds, truth4).select("map_standard")
-    nd = ranking.mean_ndcg(preds, preds, k).select(F.col("ndcg_at_k").alias(f"ndcg_at_{k}"))
-    return one_row(err, self_map, std_map, nd)
+    own = ranking.compare_models({"": preds}, k).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0).cast("bigint")).alias("test_rows"),
+        *[F.first(c).alias(c) for c in ("rmse", "map_reference", f"ndcg_at_{k}")])
+    liked = ranking.mean_average_precision(preds, preds.where(F.col("rating") >= 4))
+    return one_row(own, liked.select("map_standard"))
 
 
 def als_pipeline(ratings: DataFrame, out: str, target: int = 100_000, seed: int = 42,

@@ -108,12 +108,15 @@ def start_daily_counts_watermarked(spark: SparkSession, folder: str, out: str,
     dropped, so state stays bounded; each day is appended to the file sink exactly once.
     """
     stream = rating_stream(spark, folder, pattern, max_files_per_trigger)
-    timed = stream.withColumn("event_time", strict_time("ts").cast("timestamp")) \
-        .where(F.col("event_time").isNotNull())
+    # Watermarks need an instant. Read as UTC, whatever the session's zone, windows of a day start at
+    # midnight of the text's own day.
+    instant = F.when(strict_time("ts").isNotNull(), F.concat("ts", F.lit("+00:00")).cast("timestamp"))
+    timed = stream.withColumn("event_time", instant).where(F.col("event_time").isNotNull())
     daily = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("avg_rating"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "n_rows", "avg_rating"))
+             .select(F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int"))
+                     .alias("day"), "n_rows", "avg_rating"))
     w = (daily.writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, processing_time).start()

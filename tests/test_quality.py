@@ -83,3 +83,15 @@ def test_current_rating_latest_then_larger(spark):
     out = sorted((r.userid, r.movieid, r.rating, str(r.ts))
                  for r in current.current_ratings(df).collect())
     assert out == [(1, 1, 4.0, "2001-01-01 00:00:00"), (1, 2, 2.0, "2001-06-01 00:00:00")]
+
+
+def test_rows_outside_their_domain_or_with_missing_values(spark):
+    from reelrank.operators.prepare import project_rename
+    from reelrank.schemas import RAW
+
+    tags = spark.createDataFrame([(1, 1, "x" * 256, None), (2, 1, "ok", "2001-02-30 00:00:00"),
+                                  (3, None, None, "2001-02-03 04:05:06")], RAW["tags"])
+    assert sorted(r.userid for r in quality.check_domain(tags, "tags").collect()) == [1, 2]
+    assert [r.userid for r in quality.check_not_null(tags, ["movieid", "tag"]).collect()] == [3]
+    renamed = project_rename(tags, {"tag": "text", "userid": "user"})
+    assert renamed.columns == ["text", "user"] and renamed.count() == 3

@@ -135,3 +135,18 @@ def test_metrics_do_not_depend_on_partitioning(spark):
     a = sorted(ranking.ndcg(df.drop("rating"), df).collect())
     b = sorted(ranking.ndcg(df.repartition(5).drop("rating"), df.repartition(3)).collect())
     assert a == b
+
+
+def test_linear_gain_by_itself_and_over_the_ideal(spark):
+    df = spark.createDataFrame([(1, 1, 2.0, 9.0), (1, 2, 4.0, 8.0), (1, 3, 1.0, 7.0),
+                                (2, 1, 0.0, 1.0)], SCHEMA)
+    gains = dict(ranking.dcg_linear(df, k=2).collect())
+    assert gains == {1: 6.0, 2: 0.0}
+    assert dict(ranking.ndcg_linear(df, k=1).collect()) == {1: 0.5, 2: 0.0}
+
+
+def test_models_are_compared_in_one_shuffle_by_user(spark):
+    df = _case(spark)
+    plan = ranking.compare_models({"a": df, "b": df})._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert physical.count("Exchange hashpartitioning(model") == 2  # by user, then by model alone

@@ -35,13 +35,36 @@ def test_csv_load_null_word_empty_and_quotes(spark):
     assert out[0].movieid == 1 and isinstance(out[0].movieid, int)
 
 
-@pytest.mark.parametrize("body", ["1,a,b,c\n", "x1,a,b\n"], ids=["extra-field", "bad-id"])
+@pytest.mark.parametrize("body", ["1,a,b,c\n", "1,a,b,c,d\n", "1,a\n", "x1,a,b\n"],
+                         ids=["extra-field", "two-extra-fields", "missing-field", "bad-id"])
 def test_csv_load_fails_on_a_bad_row(spark, body):
     path = _file("movieid,title,genres\n2,ok,g\n" + body)
     with pytest.raises(Exception):
         delimited.csv_load(spark, path, RAW["movies"]).collect()
 
 
+HARD_TEXTS = [None, "", "null", " null", "NULL", "a,null,b", ",", '"', '""', "line\nbreak", "\r\n", " x ",
+              "a\n,null\n", "null,", "é e\u0301", "x" * 9000 + '"\n' * 50, "tab\t", "\\", "a\\", "'"]
+
+
+def test_written_text_comes_back_unchanged(spark):
+    rows = [(i if i % 5 else None, text, other) for i, (text, other) in
+            enumerate(zip(HARD_TEXTS, reversed(HARD_TEXTS)))]
+    df = spark.createDataFrame(rows, RAW["movies"])
+    path = work_dir(spark, "texts")
+    delimited.write_csv(df.repartition(3), path)
+    back = delimited.csv_load(spark, path, RAW["movies"])
+    assert normalized(back.collect()) == normalized(rows)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/one.csv"
+    for sep in ",|":
+        delimited.export_delimited(df.coalesce(1), path, sep)
+        back = delimited.read_delimited(spark, path, RAW["movies"], sep)
+        assert [tuple(r) for r in back.collect()] == rows
+    delimited.export_delimited(df.limit(0), path)
+    assert open(path, encoding="utf-8").read() == "movieid,title,genres\n"
+    assert delimited.read_delimited(spark, path, RAW["movies"]).count() == 0
+
+
 def test_csv_tolerant_skips_long_lines_and_pads_short_ones(spark):
     path = _file("id,t,v\n1,ok,4.0\n2,A, The,3.0\n3,short\n4,x,5,\n5,\"q\",\n")
     out = delimited.csv_load_tolerant(spark, path, "id bigint, t string, v double").collect()
@@ -193,7 +216,7 @@ def test_merge_inserts_updates_and_is_idempotent(spark):
 def test_validated_load_publishes_all_or_nothing(spark):
     def write(tables, src):
         for name, df in tables.items():
-            delimited.write_csv(df, f"{src}/{name}.csv", single_file=True)
+            delimited.write_csv(df, f"{src}/{name}.csv")
 
     raw = read_tables(spark, SF_SMALL)
     clean = {n: df for n, df in raw.items()}

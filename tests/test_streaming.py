@@ -138,7 +138,9 @@ def test_running_totals_refuse_a_new_checkpoint(spark):
         aggregates.start_movie_stats(spark, folder, f"{base}/o", f"{base}/c2").awaitTermination()
 
 
-def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_watermarked_counts_drop_rows_later_than_the_limit(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     import pyarrow as pa
 
@@ -149,7 +151,7 @@ def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
         pq.write_table(t, path)
         os.utime(path, (time.time() + i, time.time() + i))
 
-    put(0, [(1, "2001-01-01 10:00:00"), (2, "2001-01-01 11:00:00")])
+    put(0, [(1, "2001-01-01 00:30:00"), (2, "2001-01-01 23:30:00")])
     put(1, [(3, "2001-01-20 10:00:00")])
     put(2, [(5, "2001-01-19 09:00:00")])
     # Spark filters late rows with the watermark of the batch before, so the row that is
@@ -162,4 +164,5 @@ def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
         .awaitTermination()
     got = {str(r.day): r.n_rows for r in aggregates.daily_counts_table(spark, f"{base}/o")
            .collect()}
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {"2001-01-01": 2, "2001-01-19": 1, "2001-01-20": 1}
