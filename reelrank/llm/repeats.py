@@ -7,15 +7,17 @@ next to each other share an anchor and form a run.
 
 1. Runs whose whole stretch occurs twice are repeats, all strings in them included.
 2. Where runs agree at the anchor but not as a whole, the suffixes that start at their anchors
-   are range-partitioned by their leading bytes (sampled splitters), sorted in each bucket by
-   multikey quicksort, and the strings of runs with equal leads are compared. Strings
-   that a neighbouring bucket can hold as well are compared once more across the buckets.
+   are range-partitioned by their leading bytes (sampled splitters) and sorted in each bucket by
+   multikey quicksort. Strings are compared among runs with equal leads. Splitters lie between
+   leads, so no string has its equal in another bucket. Runs of a very common lead are compared in
+   parts, each for some of the places at which a string can start before its anchor.
 
 Both steps are exact but for collisions of 128-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,17 +28,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.slices import bounded
 from reelrank.session import ensure_checkpoint_dir, work_dir
 
 LEAD = 96
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
+RUNS_PER_PART = 4_000
+RUNS_PER_BUCKET = 20_000
 POSITION_BITS = np.uint64((1 << 24) - 1)
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 RUNS_SCHEMA = ("doc_id long, text_crc long, first long, last long, anchor long, lead long, "
                "whole long")
-SETTLED_SCHEMA = ("doc_id long, text_crc long, first long, last long, hash_a long, hash_b long, "
-                  "repeated boolean")
+STRETCHES_SCHEMA = "doc_id long, text_crc long, first long, last long"
 
 
 @lru_cache(maxsize=2)
@@ -136,37 +140,17 @@ def multikey_quicksort(keys: np.ndarray) -> list[np.ndarray]:
     return groups
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
-    """How many leading bytes two strings share."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        if a[:middle] == b[:middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return low
-
-
-def _settle(rows: list[dict], below: bytes, above: bytes, length: int
-            ) -> Iterator[pa.RecordBatch]:
-    """Compare the strings of one bucket's runs. Gives stretches of repeated strings and one row
-    per different string that can occur in another bucket: of a string that starts before the
-    anchor, the part from the anchor on must be shared with ``below`` or ``above``, the nearest
-    suffixes of the buckets next to this one."""
-    leads = np.frombuffer(b"".join(r["suffix"][:LEAD] for r in rows), ">u8").astype(np.uint64)
-    groups = multikey_quicksort(leads.reshape(-1, LEAD // 8))
+def _settle(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
+    """Compare the strings of one bucket's runs, lead by lead, and give the repeated ones."""
+    leads = np.frombuffer(b"".join(r["lead"] for r in rows), ">u8").astype(np.uint64)
+    parts = np.array([[r["part"]] for r in rows], np.uint64)
+    groups = multikey_quicksort(np.hstack([leads.reshape(-1, LEAD // 8), parts]))
     chunk: list[int] = []
     size = 0
     for at, group in enumerate(groups):
-        reach = 0
-        for k in group.tolist():
-            rows[k]["reach"] = max(common_prefix(rows[k]["suffix"], below),
-                                   common_prefix(rows[k]["suffix"], above))
-            reach = max(reach, rows[k]["reach"])
-        if len(group) > 1 or reach >= LEAD:
+        if len(group) > 1:
             chunk += group.tolist()
-            size += sum(len(rows[k]["before"]) + len(rows[k]["suffix"]) for k in group.tolist())
+            size += sum(len(rows[k]["stretch"]) for k in group.tolist())
         if chunk and (size >= SEGMENT or at == len(groups) - 1):
             yield _compare([rows[k] for k in chunk], length)
             chunk, size = [], 0
@@ -193,40 +177,40 @@ def _hashes_of(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _compare(rows: list[dict], length: int) -> pa.RecordBatch:
-    a, b, owner = _hashes_of([r["before"] + r["suffix"] for r in rows], length)
-    shared = np.array([r["shared"] for r in rows])[owner]
-    order = np.argsort(a, kind="stable")
-    new = np.r_[True, (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])]
+    a, b, owner = _hashes_of([r["stretch"] for r in rows], length)
+
+    def of_row(name: str) -> np.ndarray:
+        return np.array([r[name] for r in rows])[owner]
+
+    counts = np.bincount(owner, minlength=len(rows))
+    offset = np.arange(len(a)) - (np.cumsum(counts) - counts)[owner]
+    before_anchor = of_row("before") - offset
+    own = np.flatnonzero(before_anchor * of_row("parts") // (length - LEAD + 1) == of_row("part"))
+    a, b, owner, offset = a[own], b[own], owner[own], offset[own]
+    shared = of_row("shared")
+
+    order = np.lexsort((b, a))
+    new = np.ones(len(a), bool)
+    new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
     number = np.cumsum(new) - 1
     known = (np.bincount(number) > 1) | (np.bincount(number, weights=shared[order]) > 0)
     repeated = np.empty(len(a), dtype=bool)
     repeated[order] = known[number]
 
-    counts = np.bincount(owner, minlength=len(rows))
-    offset = np.arange(len(a)) - (np.cumsum(counts) - counts)[owner]
-    start = offset + np.array([r["first"] for r in rows])[owner]
-    told = repeated & ~shared
-    follows = np.r_[False, told[:-1] & (owner[1:] == owner[:-1])]
-    goes_on = np.r_[told[1:] & (owner[1:] == owner[:-1]), False]
-    firsts, lasts = np.flatnonzero(told & ~follows), np.flatnonzero(told & ~goes_on)
-    edge = order[new]
-    from_anchor = length + offset - np.array([len(r["before"]) for r in rows])[owner]
-    edge = edge[(from_anchor <= np.array([r["reach"] for r in rows])[owner])[edge]]
-
-    at = np.r_[firsts, edge]
-    none = np.arange(len(at)) < len(firsts)
-    return pa.RecordBatch.from_arrays([
-        pa.array([rows[k]["doc_id"] for k in owner[at].tolist()], pa.int64()),
-        pa.array([rows[k]["text_crc"] for k in owner[at].tolist()], pa.int64()),
-        pa.array(start[at]), pa.array(start[np.r_[lasts, edge]]),
-        pa.array(a[at].view(np.int64), mask=none), pa.array(b[at].view(np.int64), mask=none),
-        pa.array(repeated[at])],
-        ["doc_id", "text_crc", "first", "last", "hash_a", "hash_b", "repeated"])
+    start = offset + of_row("first")
+    told = np.flatnonzero(repeated & ~shared)
+    gap = np.ones(len(told) + 1, bool)
+    gap[1:-1] = (owner[told][1:] != owner[told][:-1]) | (start[told][1:] != start[told][:-1] + 1)
+    firsts, lasts = told[gap[:-1]], told[gap[1:]]
+    found = [[rows[k][name] for k in owner[firsts].tolist()] for name in ("doc_id", "text_crc")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.int64()) for c in (*found, start[firsts], start[lasts])],
+        ["doc_id", "text_crc", "first", "last"])
 
 
 def _find_runs(texts: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             rows = list(text_runs([t or b"" for t in batch.column(2).to_pylist()], length))
             if rows:
                 text, first, last, anchor, lead, whole = (np.array(c, dtype=np.uint64) for c in
@@ -273,55 +257,50 @@ def repeated_stretches(spark: SparkSession, texts: DataFrame, length: int) -> Da
     kinds = spark.read.schema(kinds.schema).parquet(f"{path}-kinds")
     whole = (runs.join(kinds.filter("n > 1").select("lead", "whole"), ["lead", "whole"])
              .select("doc_id", "text_crc", "first", "last"))
-    mixed = kinds.groupBy("lead").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    wanted = (kinds.join(mixed, "lead").select("at.*", (F.col("n") > 1).alias("shared"))
+    parts = F.least(F.ceil(F.col("kinds") / RUNS_PER_PART), F.lit(length - LEAD + 1)).cast("int")
+    mixed = (kinds.groupBy("lead").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+             .withColumn("parts", parts))
+    compared = mixed.agg(F.sum(F.col("kinds") * F.col("parts"))).first()[0] or 0
+    wanted = (kinds.join(mixed, "lead").select("at.*", (F.col("n") > 1).alias("shared"), "parts")
               .groupBy("doc_id", "text_crc")
-              .agg(F.collect_list(F.struct("first", "last", "anchor", "shared")).alias("runs")))
+              .agg(F.collect_list(F.struct("first", "last", "anchor", "shared", "parts"))
+                   .alias("runs")))
+    cut_schema = pa.schema([
+        ("doc_id", pa.int64()), ("text_crc", pa.int64()), ("first", pa.int64()),
+        ("before", pa.int64()), ("shared", pa.bool_()), ("parts", pa.int32()),
+        ("lead", pa.binary()), ("stretch", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expander = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             rows = []
             for row in batch.to_pylist():
                 text = expander.decompress(row["text"])
                 rows += [{"doc_id": row["doc_id"], "text_crc": row["text_crc"],
-                          "first": r["first"], "shared": r["shared"],
-                          "before": text[r["first"]:r["anchor"]],
-                          "suffix": text[r["anchor"]:r["last"] + length]} for r in row["runs"]]
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("doc_id", pa.int64()), ("text_crc", pa.int64()), ("first", pa.int64()),
-                ("shared", pa.bool_()), ("before", pa.binary()), ("suffix", pa.binary())]))
-
-    suffixes = (_compressed(texts).alias("t").join(wanted.alias("w"), _same_text("t", "w"))
-                .select("t.doc_id", "t.text_crc", "text", "runs")
-                .mapInArrow(cut, "doc_id long, text_crc long, first long, shared boolean, "
-                                 "before binary, suffix binary"))
-    buckets = (suffixes.repartitionByRange("suffix")
-               .withColumn("bucket", F.spark_partition_id()).checkpoint())
-    bounds = sorted(tuple(r) for r in buckets.groupBy("bucket").agg(
-        F.min("suffix"), F.max("suffix")).collect())
-    nearest = {bucket: (bytes(bounds[i - 1][2]) if i else b"",
-                        bytes(bounds[i + 1][1]) if i + 1 < len(bounds) else b"")
-               for i, (bucket, _, _) in enumerate(bounds)}
+                          "first": r["first"], "before": r["anchor"] - r["first"],
+                          "shared": r["shared"], "parts": r["parts"],
+                          "lead": text[r["anchor"]:r["anchor"] + LEAD],
+                          "stretch": text[r["first"]:r["last"] + length]} for r in row["runs"]]
+            yield pa.RecordBatch.from_pylist(rows, schema=cut_schema)
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            yield from _settle(rows, *nearest[rows[0]["bucket"]], length)
+            yield from _settle(rows, length)
 
-    found = buckets.mapInArrow(settled, SETTLED_SCHEMA).checkpoint()
-    across = (found.filter("hash_a is not null").groupBy("hash_a", "hash_b")
-              .agg(F.count("*").alias("buckets"), F.max("repeated").alias("known"),
-                   F.collect_list(F.when(~F.col("repeated"), F.struct(
-                       "doc_id", "text_crc", "first", "last"))).alias("rest"))
-              .filter("buckets > 1 or known").select(F.inline("rest")))
-    columns = ["doc_id", "text_crc", "first", "last"]
-    return (whole.union(found.filter("hash_a is null").select(columns))
-            .union(across.select(columns)))
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(compared / RUNS_PER_BUCKET))
+    found = (_compressed(texts).alias("t").join(wanted.alias("w"), _same_text("t", "w"))
+             .select("t.doc_id", "t.text_crc", "text", "runs")
+             .mapInArrow(cut, "doc_id long, text_crc long, first long, before long, "
+                              "shared boolean, parts int, lead binary, stretch binary")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .repartitionByRange(buckets, "lead", "part").mapInArrow(settled, STRETCHES_SCHEMA))
+    return whole.union(found)
 
 
 def _without(text: bytes, stretches: list[dict] | None, length: int
-             ) -> tuple[bytes, list[tuple[int, int]]]:
+             ) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """The pieces that remain of a text, and the spans between them."""
     spans: list[tuple[int, int]] = []
     for first, last in sorted((s["first"], s["last"]) for s in stretches or ()):
         if spans and first <= spans[-1][1]:
@@ -329,7 +308,7 @@ def _without(text: bytes, stretches: list[dict] | None, length: int
         else:
             spans.append((first, last + length))
     edges = [0, *(e for span in spans for e in span), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), spans
+    return [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)], spans
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -338,8 +317,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Every occurrence goes, the first included; strings are judged on the input. Returns one row
     per input row: ``rest`` (a struct of all its columns but the text), ``n_bytes`` (of the
-    text), ``kept`` (the remaining bytes) and ``spans`` (start and end of each removed run).
-    Removal can cut through a character, so ``kept`` is binary.
+    text), ``kept`` (the remaining bytes), ``spans`` (start and end of each removed run) and
+    ``text``. Removal can cut through a character, so ``kept`` is binary; ``text`` lacks what is
+    left of such characters.
 
     A null text counts as empty, and texts shorter than ``length`` stay as they are. Repeated
     rows count as copies of each other. Null and repeated doc_ids are told apart by their texts.
@@ -361,7 +341,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expander = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             texts = [expander.decompress(t) for t in batch.column(1).to_pylist()]
             found = [_without(t, s, length) for t, s in zip(
                 texts, batch.column(2).to_pylist(), strict=True)]
@@ -369,9 +349,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                              pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(map(len, texts)), pa.int64()),
-                 pa.array([k for k, _ in found], pa.binary()), spans],
-                ["rest", "n_bytes", "kept", "spans"])
+                 pa.array([b"".join(k) for k, _ in found], pa.binary()), spans,
+                 pa.array(["".join(p.decode("utf-8", "ignore") for p in k) for k, _ in found],
+                          pa.string())],
+                ["rest", "n_bytes", "kept", "spans", "text"])
 
     rest = joined.schema["rest"].dataType.simpleString()
     return joined.mapInArrow(removed, f"rest {rest}, n_bytes long, kept binary, "
-                                      "spans array<struct<start:long,stop:long>>")
+                                      "spans array<struct<start:long,stop:long>>, text string")

@@ -15,7 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MAX_KEPT_WORDS = 800_000
+MAX_KEPT_WORDS = 250_000
 TEXT_BYTES_PER_STEP = 4 << 20
 
 # One run of Latin letters, perhaps closed by marks: each of the two is one piece, which the
