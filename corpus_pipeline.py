@@ -47,10 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove every string of 400 bytes that occurs more than once. A character that loses a part
     of its bytes goes as a whole."""
-    found = remove_repeats(docs)
-    text = F.col("kept").cast("string")
-    whole = F.when(F.size("spans") > 0, F.translate(F.make_valid_utf8(text), "�", ""))
-    return _restored(found, docs, whole.otherwise(text))
+    return _restored(remove_repeats(docs), docs, F.col("text"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
