@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.slices import bounded
+from reelrank.session import ensure_checkpoint_dir
+
 TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
@@ -46,11 +49,31 @@ ENTITY = re.compile(
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
     r"(?![\d]|\.\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
+    r"|(?P<card>(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))"
     rf"|(?P<person>\b(?:{'|'.join(GENDER)})\b\.? {NAME}(?: {NAME})?)")
+HEXADECIMAL = "0123456789abcdef"
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# What the numbers of payment cards start with.
+CARD_PREFIX = re.compile(r"4|5[1-5]|2[2-7]|3[04-8]|6(?:011|4[4-9]|5)")
 HINT = re.compile(rf"[0-9@=:]|AKIA|ASIA|\b(?:{'|'.join(GENDER)})\b")
 
 
+def check_digit(digits: str) -> int:
+    """The digit that makes a card number right after ``digits``."""
+    doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[::-2])
+    return -(doubled + sum(map(int, digits[-2::-2]))) % 10
+
+
+def is_card(text: str) -> bool:
+    """Whether digits are a card number: a known start and the right check digit."""
+    plain = re.sub(r"\D", "", text)
+    return bool(CARD_PREFIX.match(plain)) and int(plain[-1]) == check_digit(plain[:-1])
+
+
+def script_of(name: str) -> str:
+    return "cyrillic" if re.search("[а-яА-Я]", name) else "latin"
+
+
 class Surrogates:
     """Stand-ins under one key. ``attempt`` widens the space that names are drawn from."""
 
@@ -83,23 +106,29 @@ class Surrogates:
         return re.sub(r"\d", lambda _: next(new), text)
 
     def same_shape(self, kind: str, text: str) -> str:
-        """Other letters and digits in the places of those of ``text``; hexadecimal stays so."""
+        """Other letters and digits in the places of those of ``text``; hexadecimal stays so. All
+        texts of one shape are permuted, so different ones stay different."""
         hexadecimal = re.fullmatch(r"[0-9a-f]+", text) is not None
-        stream, out = 0, []
-        for i, sign in enumerate(text):
-            if i % 24 == 0:
-                stream = self.number(kind, text, i)
-            stream, pick = divmod(stream, 1 << 10)
-            if hexadecimal:
-                out.append("0123456789abcdef"[pick % 16])
-            elif sign.isdecimal():
-                out.append(str(pick % 10))
-            elif sign.isalpha():
-                letter = chr(97 + pick % 26)
-                out.append(letter.upper() if sign.isupper() else letter)
-            else:
-                out.append(sign)
-        return "".join(out)
+        signs = [HEXADECIMAL if hexadecimal else next((a for a in ALPHABETS if sign in a), sign)
+                 for sign in text]
+        middle = len(text) // 2
+        halves, sizes = [], []
+        for own, part in ((signs[:middle], text[:middle]), (signs[middle:], text[middle:])):
+            value, size = 0, 1
+            for alphabet, sign in zip(own, part, strict=True):
+                value, size = value * len(alphabet) + alphabet.index(sign), size * len(alphabet)
+            halves.append(value)
+            sizes.append(size)
+        shape = "".join(alphabet[0] for alphabet in signs)
+        out = ""
+        for value, own in zip(self.permuted(kind + shape, tuple(halves), tuple(sizes)),
+                              (signs[:middle], signs[middle:]), strict=True):
+            part = ""
+            for alphabet in reversed(own):
+                value, at = divmod(value, len(alphabet))
+                part = alphabet[at] + part
+            out += part
+        return out
 
     def surname(self, name: str, script: str) -> str:
         pick, syllables = self.number("surname", name), SYLLABLES[script]
@@ -137,28 +166,50 @@ class Surrogates:
         return country + self.digits("phone" + country, text[len(country):])
 
     def card(self, text: str) -> str:
-        """The first digit stays, and the check digit is as right or wrong as it was."""
-        def check(digits: str) -> int:
-            doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[::-2])
-            return -(doubled + sum(map(int, digits[-2::-2]))) % 10
-
+        """The first digit stays, and the check digit is right."""
         plain = re.sub(r"\D", "", text)
         body = plain[0] + self.digits("card" + plain[0], plain[1:-1])
-        last = (check(body) + int(plain[-1]) - check(plain[:-1])) % 10
-        new = iter(body + str(last))
+        new = iter(body + str(check_digit(body)))
         return re.sub(r"\d", lambda _: next(new), text)
 
     def person(self, text: str) -> str:
         """The title stays; a first name becomes one of the same gender and script."""
         title, *names = text.split(" ")
-        gender = GENDER[title.rstrip(".")]
-        script = "cyrillic" if re.search("[а-яА-Я]", names[-1]) else "latin"
-        new = [self.surname(names[-1], script)]
+        new = [self.surname(names[-1], script_of(names[-1]))]
         if len(names) > 1:
-            choices = FIRST_NAMES[gender, script]
-            new.insert(0, choices[self.number("first", gender, names[0]) % len(choices)])
+            new.insert(0, self.first_name(names[0], GENDER[title.rstrip(".")]))
         return " ".join([title, *new])
 
+    def first_name(self, name: str, gender: str) -> str:
+        choices = FIRST_NAMES[gender, script_of(name)]
+        return choices[self.number("first", gender, name) % len(choices)]
+
+    def replacements(self, text: str) -> list[tuple[int, int, str, str]]:
+        """Start, end, kind and stand-in of each entity of ``text`` in order. A person found by
+        title is found again wherever the first or last name stands alone in the same text."""
+        found = [(*m.span(), m.lastgroup, self.of(m.lastgroup, m[0])) for m in _entities(text)]
+        names = {}
+        for start, stop, kind, _ in found:
+            if kind == "person":
+                title, *own = text[start:stop].split(" ")
+                if len(own) > 1:
+                    names.setdefault(own[0], self.first_name(own[0], GENDER[title.rstrip(".")]))
+        for start, stop, kind, _ in found:
+            if kind == "person":
+                last = text[start:stop].split(" ")[-1]
+                names[last] = self.surname(last, script_of(last))
+        if names:
+            taken = iter([*found, (len(text), len(text), "", "")])
+            now = next(taken)
+            later = []
+            for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text):
+                while now[1] <= m.start() < len(text):
+                    now = next(taken)
+                if m.end() <= now[0]:
+                    later.append((*m.span(), "person", names[m[0]]))
+            found = sorted(found + later)
+        return found
+
 
 def distinct_parts(kind: str, text: str) -> str:
     """What must stay distinct of an entity: the surname of a person, all of the others."""
@@ -166,52 +217,63 @@ def distinct_parts(kind: str, text: str) -> str:
 
 
 def _entities(text: str) -> Iterator[re.Match]:
-    return ENTITY.finditer(text) if HINT.search(text) else iter(())
+    if HINT.search(text):
+        for m in ENTITY.finditer(text):
+            if m.lastgroup != "card" or is_card(m[0]):
+                yield m
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data and credentials in the texts of ``docs``.
 
     Returns per input row: ``rest`` (a struct of all columns but the text), ``text`` with the
-    stand-ins, and ``kinds``, the type of each entity replaced, in order. Numbers, addresses and
-    cards go through keyed permutations. Stand-ins of the other types are drawn from large
-    spaces, and all are checked over the whole table first: if two entities share one, the draw
-    is repeated in a larger space.
+    stand-ins, and ``kinds``, the type of each entity replaced, in order. Numbers, addresses, cards
+    and credentials go through keyed permutations, so different ones never meet. Names and mail
+    addresses are drawn from large spaces. All distinct entities of the table are listed and
+    checked first: if two share a stand-in, the draw is repeated in a larger space.
 
-    Texts without entities stay as they are, null and empty ones included. An empty table gives
-    no rows.
+    Texts without entities stay as they are, null and empty ones included. Repeated rows are treated
+    alike. An empty table gives no rows.
     """
-    texts = docs.select("text")
+    ensure_checkpoint_dir(docs.sparkSession)
 
-    def listed(attempt: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            rows = {(m.lastgroup, distinct_parts(m.lastgroup, m[0]))
+                    for text in batch.column(0).to_pylist() if text for m in _entities(text)}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string())
+                                              for i in range(2)], ["kind", "entity"])
+
+    def drawn(attempt: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def stand_ins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = Surrogates(key, attempt)
             for batch in batches:
-                rows = {(m.lastgroup, distinct_parts(m.lastgroup, m[0])): m[0]
-                        for text in batch.column(0).to_pylist() if text for m in _entities(text)}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in rows], pa.string()),
-                     pa.array([v for _, v in rows], pa.string()),
-                     pa.array([distinct_parts(k, names.of(k, whole))
-                               for (k, _), whole in rows.items()], pa.string())],
-                    ["kind", "entity", "surrogate"])
-        return found
-
+                kinds, entities = (c.to_pylist() for c in batch.columns)
+                new = [names.surname(e, script_of(e)) if k == "person" else names.of(k, e)
+                       for k, e in zip(kinds, entities, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(new, pa.string())],
+                                                 ["kind", "surrogate"])
+        return stand_ins
+
+    entities = (docs.select("text").mapInArrow(listed, "kind string, entity string").distinct()
+                .checkpoint())
     for attempt in count():
-        shared = (texts.mapInArrow(listed(attempt), "kind string, entity string, surrogate string")
-                  .distinct().groupBy("kind", "surrogate").count().filter("count > 1"))
+        shared = (entities.mapInArrow(drawn(attempt), "kind string, surrogate string")
+                  .groupBy("kind", "surrogate").count().filter("count > 1"))
         if shared.isEmpty():
             break
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = Surrogates(key, attempt)
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             new, kinds = [], []
             for text in batch.column(1).to_pylist():
-                own = [(m.lastgroup, m.span(), m[0]) for m in _entities(text or "")]
-                kinds.append([kind for kind, _, _ in own])
-                for kind, (start, stop), value in reversed(own):
-                    text = text[:start] + names.of(kind, value) + text[stop:]
+                own = names.replacements(text) if text else []
+                kinds.append([kind for _, _, kind, _ in own])
+                if own:
+                    edges = [0, *(e for start, stop, _, _ in own for e in (start, stop)), len(text)]
+                    kept = [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+                    text = kept[0] + "".join(r[3] + k for r, k in zip(own, kept[1:], strict=True))
                 new.append(text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(new, pa.string()),
