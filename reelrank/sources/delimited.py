@@ -197,7 +197,8 @@ def export_predictions(df: DataFrame, path: str, index: bool = True,
                        mode: str = "errorifexists") -> str:
     """Write scored rows as headed CSV part files, led by a 0-based ``row_index``."""
     out = with_row_index(df) if index else df
-    write_csv(out, path, null="", mode=mode)
+    (out.write.mode(mode).options(**QUOTED).option("header", True).option("nullValue", "")
+     .csv(path))
     return path
 
 
