@@ -27,7 +27,6 @@ from reelrank.llm.labelled import training_sample
 from reelrank.session import ensure_checkpoint_dir
 
 SAMPLE_SIZE = 20_000
-MAX_TERMS = 20_000
 VOTERS_PER_KIND = 12
 MIN_RATIO = 20
 BEGINNINGS = (4, 5, 6)
@@ -65,8 +64,8 @@ def one_of_each(sample: DataFrame) -> DataFrame:
 
 def marking_terms(sample: DataFrame) -> list[str]:
     """The terms that are so much more frequent in toxic than in clean examples (label 1 and 0)
-    that chance would give about one (and ``MIN_RATIO`` times as frequent at least),
-    strongest first, ``MAX_TERMS`` at most."""
+    that chance would give about one (and ``MIN_RATIO`` times as frequent at least), strongest
+    first. The sample alone bounds their number."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +96,7 @@ def marking_terms(sample: DataFrame) -> list[str]:
     return [r.term for r in known.withColumn("strength", strength)
             .filter((F.col("toxic") > MIN_RATIO * share / (1 - share) * F.col("clean"))
                     & (F.col("strength") > limit))
-            .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).select("term").collect()]
+            .orderBy(F.desc("strength"), "term").select("term").collect()]
 
 
 def voter_of(term: str) -> int:
