@@ -3,15 +3,19 @@
 A word starts as its bytes, and the fold merges the adjacent pair of lowest rank until none is
 left. The ranks are a literal hash table: an array in which each pair of ids has two possible
 places. Most words of a corpus are few, so the commonest distinct words are folded once and
-looked up afterwards; the other words are folded where they stand.
+looked up afterwards; the other words are folded where they stand. A fold's time grows with the
+square of a word's length, so words beyond ``LONGEST_FOLDED`` are left to the tiktoken library,
+which gives the same ids.
 """
 
 from __future__ import annotations
 
 import base64
 import random
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +26,9 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L
 PLACES = 1 << 18
 KEPT_WORDS = 250_000
 SHARE_COUNTED = 0.1
+LONGEST_FOLDED = 500
 NO_PIECE = 65_535
-NO_RANK = 1 << 20
+NO_RANK = 65_536
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,7 +39,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def pair_table(ranks: dict[bytes, int]) -> list[int]:
     """All pairs of pieces that make a piece, hashed into ``PLACES`` places. An entry holds left
-    id, right id and merged id in 16 bits each; each pair is at one of its two places."""
+    id, right id and merged id in 16 bits each; each pair is at one of its two places. The other
+    places hold a pair that no word has."""
     table = [0] * PLACES
     draw = random.Random(1)
     for piece, merged in ranks.items():
@@ -52,7 +58,13 @@ def pair_table(ranks: dict[bytes, int]) -> list[int]:
                     break
             else:
                 raise ValueError("the pairs do not fit into the table")
-    return table
+    return [entry or (NO_PIECE << 32) | (NO_PIECE << 16) for entry in table]
+
+
+def byte_pair_states(ranks: dict[bytes, int]) -> list[int]:
+    """The state of the fold at a byte by it and the next one: see :meth:`ByteBpe._ranked`."""
+    return [(ranks.get(bytes([a, b]), NO_RANK) << 16) | ranks[bytes([a])]
+            for a in range(256) for b in range(256)]
 
 
 def _places(pair: int) -> tuple[int, int]:
@@ -72,24 +84,24 @@ class ByteBpe:
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self.pairs = numbers(pair_table(ranks))
-        self.bytes = numbers([ranks[bytes([b])] for b in range(256)])
+        self.bytes = numbers([(NO_RANK << 16) | ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = numbers(byte_pair_states(ranks))
+        self.path = path
         by_id = {i: piece for piece, i in ranks.items()}
         self.pieces = F.split(F.lit(",".join(by_id.get(i, b"").hex()
                                              for i in range(max(by_id) + 1))), ",")
 
     def _ranked(self, pairs: Column) -> Column:
-        """An array of pairs (left id and right id in 16 bits each) as entries of the fold: the
+        """An array of pairs (left id and right id in 16 bits each) as states of the fold: the
         rank of the piece that the pair makes, or ``NO_RANK``, above the left id."""
-        def entry(pair: Column) -> Column:
-            code = F.xxhash64(pair)
-            found = F.filter(F.transform(
-                F.array(code, F.shiftright(code, 32)),
-                lambda place: F.get(self.pairs, place.bitwiseAND(F.lit(PLACES - 1)).cast("int"))),
-                lambda own: F.shiftright(own, 16) == pair)
-            rank = F.coalesce(F.get(found, F.lit(0)).bitwiseAND(F.lit(65_535)), F.lit(NO_RANK))
-            return F.shiftleft(rank, 16) + F.shiftright(pair, 16)
+        def rank(pair: Column, code: Column) -> Column:
+            # An entry of the same pair leaves only its merged id, any other one more than that.
+            place = code.bitwiseAND(F.lit(PLACES - 1)).cast("int")
+            return F.get(self.pairs, place).bitwiseXOR(F.shiftleft(pair, 16))
 
-        return F.transform(pairs, entry)
+        return F.transform(pairs, lambda pair: F.shiftleft(F.least(
+            rank(pair, F.xxhash64(pair)), rank(pair, F.shiftright(F.xxhash64(pair), 32)),
+            F.lit(NO_RANK).cast("long")), 16) + F.shiftright(pair, 16))
 
     def fold(self, word: Column) -> Column:
         """The ids of one word: merge the pair of lowest rank, the first of equals, again and
@@ -97,13 +109,15 @@ class ByteBpe:
         def bound(value: Column, use) -> Column:
             return F.transform(F.array(value), use)[0]
 
-        octets = bound(F.hex(word), lambda digits: F.transform(
-            F.array_repeat(F.lit(0), F.octet_length(word)), lambda _, i: F.get(
-                self.bytes, F.conv(F.substring(digits, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))))
-        end = F.array(F.lit(NO_PIECE).cast("long"))
-        start = bound(F.concat(end, octets, end), lambda ids: self._ranked(F.transform(
-            ids, lambda own, i: F.shiftleft(own, 16) + F.coalesce(F.get(ids, i + 1),
-                                                                  F.lit(NO_PIECE)))))
+        def number(digits: Column) -> Column:
+            return F.conv(digits, 16, 10).cast("int")
+
+        end = F.array(F.lit((NO_RANK << 16) | NO_PIECE))
+        pairs_left = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
+        start = bound(F.hex(word), lambda digits: F.concat(
+            end, F.transform(pairs_left, lambda _, i: F.get(
+                self.byte_pairs, number(F.substring(digits, 2 * i + 1, F.lit(4))))),
+            F.array(F.get(self.bytes, number(F.substring(digits, -2, 2)))), end))
 
         def merged(state: Column, least: Column) -> Column:
             new = F.shiftright(least, 16)
@@ -119,7 +133,7 @@ class ByteBpe:
                 least >= NO_RANK << 16, state).otherwise(merged(state, least)))
 
         return F.aggregate(
-            F.array_repeat(F.lit(0), F.octet_length(word)), start, step,
+            pairs_left, start, step,
             lambda state: F.transform(F.slice(state, F.lit(2), F.size(state) - 2),
                                       lambda own: own.bitwiseAND(F.lit(65_535))))
 
@@ -129,6 +143,7 @@ class ByteBpe:
         tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
         words = (docs.select("text").sample(SHARE_COUNTED, seed=1)
                  .select(F.explode(words_of(F.col("text"))).alias("word"))
+                 .filter(F.octet_length("word") <= LONGEST_FOLDED)
                  .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
         # Without a short name the column would be called after the whole literal table.
         ids = F.array_join(self.fold(F.col("word")), " ").alias("ids")
@@ -136,10 +151,13 @@ class ByteBpe:
 
     def encode(self, text: Column, known: dict[str, str]) -> Column:
         """The ids of a text as an array, given those of :meth:`common_words`."""
+        path = self.path
+
         @F.arrow_udf("array<string>")
         def looked_up(words: pa.Array) -> pa.Array:
-            flat, ends = words.flatten(), words.value_lengths().to_numpy().cumsum().tolist()
-            return pa.array([_with_known(flat[a:b].to_pylist(), known)
+            flat = words.flatten().to_numpy(zero_copy_only=False)
+            ends = words.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+            return pa.array([_with_known(flat[a:b].tolist(), known, path)
                              for a, b in zip([0, *ends], ends, strict=False)],
                             pa.list_(pa.string()))
 
@@ -154,11 +172,20 @@ class ByteBpe:
         return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), ""))
 
 
-def _with_known(words: list[str], known: dict[str, str]) -> list[str]:
-    """The words in order, each run of known ones as its ids and each other one after a "="."""
+@lru_cache(maxsize=1)
+def _library(path: str) -> tiktoken.Encoding:
+    """The library's encoder for single words."""
+    return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(path),
+                             special_tokens={})
+
+
+def _with_known(words: list[str], known: dict[str, str], path: str) -> list[str]:
+    """The words in order, each run of known or very long ones as its ids and each other one after
+    a "="."""
     parts, run = [], []
-    for word in words:
-        ids = known.get(word)
+    for word, ids in zip(words, map(known.get, words), strict=True):
+        if ids is None and len(word.encode()) > LONGEST_FOLDED:
+            ids = " ".join(map(str, _library(path).encode_ordinary(word)))
         if ids is not None:
             run.append(ids)
             continue
@@ -177,7 +204,7 @@ def words_of(text: Column) -> Column:
 def encoded(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFrame, ByteBpe]:
     """``row`` (a struct of the columns of ``docs``) and the ``ids`` of each text by the ranks in
     ``path``, with the coder that decodes them. Null and empty texts have no ids; an empty table
-    gives no rows. The time for a single word grows with the square of its length."""
+    gives no rows; repeated rows stay."""
     coder = ByteBpe(path)
     known = coder.common_words(docs)
     text = F.coalesce(docs["text"], F.lit(""))

@@ -122,8 +122,12 @@ def test_byte_bpe_matches_the_library(spark, docs):
                                     r"[^\p{IsWhite_Space}", r"[^\s").replace(
                                     r"\P{IsWhite_Space}", r"\S").replace(
                                     r"\p{IsWhite_Space}", r"\s"))
-    short = docs.filter("coalesce(length(text), 0) < 800")
-    found, coder = byte_bpe.encoded(spark, short, path)
+    draw = random.Random(7)
+    letters = ["".join(draw.choice(some) for _ in range(n)) for n in (60, 499, 501, 300_000)
+               for some in ("a", "ab", "etaoin", "!é!", "日本語")]
+    odd = spark.createDataFrame([(0, t, "", 0) for t in [*letters, "!!", "!", "\0\x01", "a\u2028 b"]],
+                                SCHEMA)
+    found, coder = byte_bpe.encoded(spark, docs.union(odd), path)
     for r in found.select("row.text", "ids", coder.decode(F.col("ids")).alias("back")).collect():
         assert r.ids == library.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
