@@ -1,8 +1,8 @@
 """Token ids of a corpus as files: id blocks cut into bit or byte planes, each plane compressed.
 
 A folder holds one Parquet row per chunk of whole documents. The row's columns are the chunk's
-index: where the chunk stands, the ids of its documents, their token counts, and where each
-plane ends in the column ``planes``. High planes are nearly constant and so take almost no room.
+index: its shard and where in there it starts, the ids of its documents, their token counts, and
+where each plane ends in the column ``planes``. High planes are nearly constant and so take almost no room.
 Parquet is only the container (it works on any storage that Spark reaches); its own compression
 is off.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.tokens import word_encoder
 
-CHUNK_SCHEMA = ("shard int, chunk int, plane_bits int, block_ids int, doc_ids array<long>, "
-                "doc_tokens array<long>, plane_ends array<long>, planes binary")
+CHUNK_SCHEMA = ("shard int, chunk int, first_id long, plane_bits int, block_ids int, "
+                "doc_ids array<long>, doc_tokens array<long>, plane_ends array<long>, "
+                "planes binary")
 CHUNK_IDS = 1 << 18
 BLOCK_IDS = 1 << 16
 
@@ -83,22 +84,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         end, number = np.array([end_id], dtype="<u4").tobytes(), 0
+        first_id = 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         size = 0
 
         def chunk() -> pa.RecordBatch:
-            nonlocal number, doc_ids, texts, size
+            nonlocal number, first_id, doc_ids, texts, size
             ends, planes = compress_ids(np.frombuffer(b"".join(texts), "<u4"), plane_bits,
                                         block_ids)
-            row = {"shard": shard, "chunk": number, "plane_bits": plane_bits,
-                   "block_ids": block_ids, "doc_ids": doc_ids,
+            row = {"shard": shard, "chunk": number, "first_id": first_id,
+                   "plane_bits": plane_bits, "block_ids": block_ids, "doc_ids": doc_ids,
                    "doc_tokens": [len(t) // 4 for t in texts], "plane_ends": ends,
                    "planes": planes}
-            number, doc_ids, texts, size = number + 1, [], [], 0
+            number, first_id, doc_ids, texts, size = number + 1, first_id + size, [], [], 0
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("shard", pa.int32()), ("chunk", pa.int32()), ("plane_bits", pa.int32()),
-                ("block_ids", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                ("shard", pa.int32()), ("chunk", pa.int32()), ("first_id", pa.int64()),
+                ("plane_bits", pa.int32()), ("block_ids", pa.int32()),
+                ("doc_ids", pa.list_(pa.int64())),
                 ("doc_tokens", pa.list_(pa.int64())), ("plane_ends", pa.list_(pa.int64())),
                 ("planes", pa.binary())]))
 
@@ -123,8 +126,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a folder of token files: doc_id, ``start`` (ids of all documents
     before it), n_tokens and ``ids`` (little-endian unsigned 32-bit).
 
-    Chunks hold whole documents, so each is read on its own. Where a chunk starts follows from
-    the token counts in the index.
+    Chunks hold whole documents, so each is read on its own. A chunk knows where it starts
+    within its shard, so only one number per shard, the ids before it, is sent to all tasks.
     """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +148,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path)
     size = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    within = (Window.partitionBy("shard").orderBy("chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    sizes = chunks.select("shard", "chunk", size.alias("size"))
-    shards = (sizes.groupBy("shard").agg(F.sum("size").alias("size"))
+    shards = (chunks.groupBy("shard").agg(F.sum(size).alias("size"))
               .select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")))
-    starts = (sizes.join(shards, "shard")
-              .select("shard", "chunk", (F.col("base") + F.coalesce(
-                  F.sum("size").over(within), F.lit(0))).alias("first_id")))
-    return (chunks.join(F.broadcast(starts), ["shard", "chunk"])
+    return (chunks.join(F.broadcast(shards), "shard")
+            .withColumn("first_id", F.col("first_id") + F.col("base")).drop("base")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary"))
