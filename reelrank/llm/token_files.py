@@ -2,9 +2,9 @@
 
 A folder holds one Parquet row per chunk of whole documents. The row's columns are the chunk's
 index: its shard and where in there it starts, the ids of its documents, their token counts, and
-where each plane ends in the column ``planes``. High planes are nearly constant and so take almost no room.
-Parquet is only the container (it works on any storage that Spark reaches); its own compression
-is off.
+where each plane ends in the column ``planes``. High planes are nearly constant and so take
+almost no room. Parquet is only the container (it works on any storage that Spark reaches); its
+own compression is off.
 """
 
 from __future__ import annotations

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reelrank.llm import byte_bpe, cascade, neighbours, packing, repeats, simhash, surrogates
@@ -87,6 +90,20 @@ def test_simhash_groups_match_all_pairs(docs):
     assert {r.doc_id: r.component_id for r in rows} == group
 
 
+def test_fingerprints_match_a_plain_count(docs):
+    def plain(text: str | None) -> int:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] * bool(words)
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64)
+                   if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    rows = simhash.near_duplicates(docs).collect()
+    found = {r.doc_id: r.fingerprint & (2 ** 64 - 1) for r in rows}
+    assert found == {None: plain("no id")} | {i: plain(t) for i, t in enumerate(texts())}
+
+
 def test_anchors_bring_all_near_values_together():
     draw = random.Random(5)
     for _ in range(300):
@@ -125,8 +142,8 @@ def test_byte_bpe_matches_the_library(spark, docs):
     draw = random.Random(7)
     letters = ["".join(draw.choice(some) for _ in range(n)) for n in (60, 499, 501, 300_000)
                for some in ("a", "ab", "etaoin", "!é!", "日本語")]
-    odd = spark.createDataFrame([(0, t, "", 0) for t in [*letters, "!!", "!", "\0\x01", "a\u2028 b"]],
-                                SCHEMA)
+    signs = ["!!", "!", "\0\x01", "a\u2028 b"]
+    odd = spark.createDataFrame([(0, t, "", 0) for t in [*letters, *signs]], SCHEMA)
     found, coder = byte_bpe.encoded(spark, docs.union(odd), path)
     for r in found.select("row.text", "ids", coder.decode(F.col("ids")).alias("back")).collect():
         assert r.ids == library.encode_ordinary(r.text or "")
@@ -140,6 +157,28 @@ def test_rules_reject_symbols_and_keep_prose(spark):
     assert {r.row.doc_id: r.kept for r in found} == {1: True, 2: False, 3: False}
 
 
+def test_rule_counts_match_a_plain_count(docs):
+    def plain(text: str | None) -> tuple[int, ...]:
+        def split(part: str) -> list[str]:
+            return re.findall(r"[^\x20\x09-\x0D]+", part)
+
+        words, lines = split(text or ""), [x for x in (text or "").split("\n") if split(x)]
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        covered = {j for i, w in enumerate(windows) if often[w] > 1 for j in range(i, i + 8)}
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                len(lines) - len(set(lines)), len(covered))
+
+    more = ["a b\na b\n\n \na b\na b ", "# * $ x%y\n" * 9, "one two three four five six 7 8 " * 3]
+    extra = docs.sparkSession.createDataFrame([(100 + i, t, "", 0) for i, t in enumerate(more)],
+                                              SCHEMA)
+    expected = {i: plain(t) for i, t in [*enumerate(texts()), *enumerate(more, 100)]}
+    for r in cascade.judged(docs.dropna(subset=["doc_id"]).union(extra)).collect():
+        counts = (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
+        assert counts == expected[r.row.doc_id]
+        assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
+
+
 def test_surrogates_keep_references_and_distinctness(spark):
     # Invented personal data.
     text = "Frau Anna Muster wrote to a.b@mail.example.com and c@mail.example.com from 10.1.2.3"
