@@ -15,7 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MAX_KEPT_WORDS = 250_000
+MAX_KEPT_WORDS = 500_000
 TEXT_BYTES_PER_STEP = 4 << 20
 
 # One run of Latin letters, perhaps closed by marks: each of the two is one piece, which the
@@ -64,8 +64,7 @@ class WordEncoder:
             new = distinct.difference(self.known)
             if new:
                 if len(self.known) + len(new) > MAX_KEPT_WORDS:
-                    self.known = {}
-                    new = distinct
+                    self.known = {w: self.known[w] for w in distinct.difference(new)}
                 self._learn(list(new))
             for own in words:
                 yield b"".join(map(self.known.__getitem__, own))
