@@ -86,6 +86,15 @@ def test_als_learns_a_planted_signal_and_drops_cold_pairs(spark):
     assert dict(scored.dtypes)["userid"] == "bigint"
 
 
+def test_als_blocks_grow_with_the_ratings(spark, monkeypatch):
+    ratings = spark.range(300).select((F.col("id") % 40).alias("userid"),
+                                      (F.col("id") % 30).alias("movieid"),
+                                      F.lit(3.0).alias("rating"))
+    few = models._blocks(ratings)
+    monkeypatch.setattr(models, "RATINGS_PER_BLOCK", 5)
+    assert models._blocks(ratings) == 60 > few
+
+
 def test_blend_keeps_pairs_both_models_scored(spark):
     a = spark.createDataFrame([(1, 1, 5.0, 4.0), (1, 2, 5.0, 2.0)],
                               "userid bigint, movieid bigint, rating double, prediction double")
