@@ -53,6 +53,26 @@ def test_best_unrated_equals_a_full_sort():
         assert [(-r["score"], r["movieid"]) for r in found if r["userid"] == user] == scores
 
 
+def test_movies_in_several_batches_give_the_same_lists(monkeypatch):
+    from reelrank.operators import recommend
+
+    draw = np.random.default_rng(2)
+    near = draw.normal(size=(9, 3)).repeat(20, axis=0)
+    items = (near + draw.normal(size=near.shape) * 1e-8).astype(np.float32)  # single ones differ
+    users = draw.normal(size=(40, 3)).astype(np.float32)
+    rated = [draw.choice(180, n % 178, replace=False).tolist() for n in range(0, 400, 10)]
+    tables = (pa.table({"userid": list(range(40)), "features": users.tolist(),
+                        "rated": pa.array(rated, pa.list_(pa.int64()))}),
+              pa.table({"movieid": list(range(180)), "features": items.tolist()}))
+    monkeypatch.setattr(recommend, "ITEMS_AT_ONCE", 7)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 11)
+    found = best_unrated(*tables, 8).to_pylist()
+    scores = (users.astype(float) @ items.astype(float).T).astype(np.float32)
+    for user in range(40):
+        full = sorted((-float(s), i) for i, s in enumerate(scores[user]) if i not in rated[user])
+        assert [(-r["score"], r["movieid"]) for r in found if r["userid"] == user] == full[:8]
+
+
 def test_blocks_of_users_and_movies_give_the_same_lists(spark, monkeypatch):
     from reelrank.operators import recommend
 
