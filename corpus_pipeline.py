@@ -45,9 +45,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs more than once. A character that loses a part
-    of its bytes goes as a whole."""
-    return _restored(remove_repeats(docs), docs, F.col("text"))
+    """Remove the passages of over 50 words, or of 400 bytes, that occur more than once. They are
+    put together from repeated strings of 200 bytes, so one of 51 very short words can stay. A
+    character that loses a part of its bytes goes as a whole."""
+    return _restored(remove_repeats(docs, 200, words=51, size=400), docs, F.col("text"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -41,3 +41,20 @@ def test_every_stage_takes_odd_and_empty_tables(spark):
             assert "Sample" not in found[8].text and found[8].n_chars == len(found[8].text)
         else:
             assert not found
+
+
+def test_repeated_passages_of_over_50_words_go(spark):
+    draw = random.Random(5)
+
+    def prose(n: int) -> str:
+        return " ".join("".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(n))
+
+    passage, short = prose(55), prose(45)
+    assert 200 < len(short) < len(passage) < 400
+    texts = [f"{prose(60)} {p} {prose(60)}" for p in (passage, passage, short, short)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(
+        spark, docs, "").collect()}
+    assert all(passage not in found[i] and found[i].split()[:59] == texts[i].split()[:59]
+               for i in (0, 1))
+    assert [found[2], found[3]] == texts[2:]
