@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -150,6 +152,19 @@ def test_byte_bpe_matches_the_library(spark, docs):
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_byte_bpe_holds_few_words_as_objects():
+    words = pa.array([[f"w{i}" for i in range(n)] for n in [0, 150_000, 3, *[1_000] * 1_000]])
+    known = {f"w{i}": str(i) for i in range(0, 150_000, 2)}
+    tracemalloc.start()
+    try:
+        found = byte_bpe._all_with_known(words, known, "")
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert found[:3].to_pylist()[::2] == [[], ["0", "=w1", "2"]]
+    assert len(found) == len(words) and found[-1].as_py()[-2:] == ["998", "=w999"]
+
+
 def test_rules_reject_symbols_and_keep_prose(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     rows = [(1, prose, "", 0), (2, prose.replace(" ", " ### "), "", 0), (3, None, "", 0)]
