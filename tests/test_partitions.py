@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import current, partitions
+from reelrank.operators import current, partitions, ranking
 
 
 @pytest.fixture
@@ -31,6 +31,12 @@ def test_current_ratings_get_more_partitions_with_more_rows(spark, small_tasks):
     assert out.count() == 2000
 
 
+def test_metrics_get_more_partitions_with_more_pairs(spark, small_tasks):
+    pairs = _ratings(spark)
+    assert _most_partitions(ranking.compare_models({"a": pairs, "b": pairs})) == 400
+    assert _most_partitions(ranking.mean_ndcg(pairs, pairs)) == 400
+
+
 def test_small_tables_keep_the_partitions_of_the_session(spark):
     own = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert _most_partitions(current.current_ratings(_ratings(spark))) == own
