@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import current, partitions, ranking
+from reelrank.operators import current, factorise, partitions, ranking
 
 
 @pytest.fixture
@@ -40,3 +40,10 @@ def test_metrics_get_more_partitions_with_more_pairs(spark, small_tasks):
 def test_small_tables_keep_the_partitions_of_the_session(spark):
     own = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert _most_partitions(current.current_ratings(_ratings(spark))) == own
+
+
+def test_each_block_of_ratings_is_packed_by_a_task_of_its_own(spark):
+    ratings = _ratings(spark).select("userid", "movieid", "rating", F.lit(0).alias("fold"))
+    packed = factorise.packed_ratings(ratings, 16)
+    places = packed.select("block", F.spark_partition_id().alias("task")).collect()
+    assert len({p.task for p in places}) == len(places) == 16
